@@ -147,21 +147,19 @@ WHERE st.status_key = 'completed'
 """
 
 
-def birth_candidates(patients: DataFrame, feed_dates: DataFrame | None = None) -> DataFrame:
-    """Patients who could have a visit before birth: those born after the
-    earliest appointment date of ``feed_dates`` (when given). The bound is a
-    single partial aggregate and drops most patients, including any busy
-    placeholder record, before the join."""
-    p = patients.select("patient_id", "date_of_birth").filter(F.col("date_of_birth").isNotNull())
-    if feed_dates is None:
-        return p
-    lo = feed_dates.agg(F.min("appointment_date").alias("_lo"))
-    return p.join(lo, p["date_of_birth"] > lo["_lo"]).drop("_lo")
+def birth_candidates(patients: DataFrame, feed_dates: DataFrame) -> DataFrame:
+    """Patients who could have a visit before birth: born after the earliest
+    ``appointment_date`` in ``feed_dates``. The bound is a scalar subquery
+    (one partial aggregate); it drops most patients, including a busy
+    placeholder record, so the join that follows stays small and unskewed."""
+    lo = feed_dates.agg(F.min("appointment_date")).scalar()
+    return (patients.select("patient_id", "date_of_birth")
+            .filter(F.col("date_of_birth") > lo))
 
 
 def appointments_before_birth(current: DataFrame, patients: DataFrame) -> DataFrame:
     """Current appointments dated strictly before the patient's birth."""
-    p = patients.select("patient_id", "date_of_birth")
+    p = birth_candidates(patients, current)
     return (current.select("appointment_id", "patient_id", "appointment_date")
             .join(p, "patient_id")
             .filter(F.col("appointment_date") < F.col("date_of_birth"))
