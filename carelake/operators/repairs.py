@@ -22,6 +22,7 @@ from carelake.operators.checks import (
 )
 from carelake.operators.current import inactive_appointments
 from carelake.schema import LABEL_FIXES
+from carelake.session import ensure_checkpoint_dir
 
 _APPT_SQL_COLS = ", ".join(APPT_COLS)
 
@@ -242,6 +243,7 @@ def assign_ids(df: DataFrame, order_by: list[str], seed: int = 1, step: int = 1,
     is broadcast. Needs a checkpoint directory on the session.
     """
     spark: SparkSession = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).checkpoint()
     pid = F.spark_partition_id()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.schema import RAW_SCHEMAS
@@ -51,13 +52,25 @@ def load_table(df: DataFrame, name: str, schema: T.StructType | None = None) ->
                             f"declared {f.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select([F.col(f.name) if found[f.name] == f.dataType
+                      else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+# Paths whose footer schema was already checked in this process.
+_CHECKED: set[tuple[str, str]] = set()
 
 
 def read_raw(spark: SparkSession, root: str, name: str, layout: str = LAYOUT) -> DataFrame:
     """Read one raw table and check it against its declared schema. Only
-    the Parquet footers are read here; rows are read when a job runs."""
-    return load_table(spark.read.parquet(table_path(root, name, layout)), name)
+    the Parquet footers are read here; rows are read when a job runs. Once a
+    path has passed, later reads declare the schema and skip inference."""
+    path = table_path(root, name, layout)
+    if (path, name) in _CHECKED:
+        return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    df = load_table(spark.read.parquet(path), name)
+    if [f.dataType for f in df.schema.fields] == [f.dataType for f in RAW_SCHEMAS[name].fields]:
+        _CHECKED.add((path, name))
+    return df
 
 
 class ClinicData:
