@@ -206,3 +206,14 @@ def _overlong_sql() -> str:
 
 
 OVERLONG_STRINGS_SQL = _overlong_sql()
+
+
+def check_domain(df: DataFrame, col: str, allowed: list[str]) -> DataFrame:
+    """Rows whose non-null ``col`` is outside ``allowed`` (ignoring case and
+    trailing spaces)."""
+    return df.filter(F.col(col).isNotNull() & ~canon(col).isin(*[a.lower() for a in allowed]))
+
+
+def check_row(df: DataFrame, predicate: F.Column) -> DataFrame:
+    """Rows breaking a cross-column rule; an unknown (null) result passes."""
+    return df.filter(~F.coalesce(predicate, F.lit(True)))

@@ -135,3 +135,21 @@ class ClinicData:
 
     def table(self, name: str) -> DataFrame:
         return self.feed if name == "appointments" else getattr(self, name)
+
+
+def append_rows(existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Add a batch to a table, matching columns by name. The batch must carry
+    every column of the table; parents are loaded before children by the
+    caller, so foreign-key checks see the parents."""
+    missing = [c for c in existing.columns if c not in batch.columns]
+    if missing:
+        raise SchemaMismatch(f"batch lacks columns {missing}")
+    return existing.unionByName(batch.select(*existing.columns))
+
+
+def scan(data: ClinicData, table: str, limit: int | None = None) -> DataFrame:
+    """Read a table back whole, or its first ``limit`` rows in key order."""
+    df = data.table(table)
+    if limit is None:
+        return df
+    return df.orderBy(df.columns[0]).limit(limit)

@@ -182,3 +182,33 @@ def test_dense_ids_do_not_depend_on_partitioning(spark):
     assert sorted(one.values()) == list(range(1, 201))
     later = repairs.assign_case_ids(cases, seed=201).agg(F.min("new_case_id")).first()[0]
     assert later == 201
+
+
+def test_append_rows_and_scan(spark, small_root):
+    from carelake.sources.tables import ClinicData, SchemaMismatch, append_rows, scan
+    d = ClinicData(spark, small_root)
+    both = append_rows(d.statuses, d.statuses.select("status_name", "status_id"))
+    assert both.count() == 2 * d.statuses.count()
+    with pytest.raises(SchemaMismatch):
+        append_rows(d.statuses, d.statuses.select("status_id"))
+    assert [r.status_id for r in scan(d, "statuses", 3).collect()] == [1, 2, 3]
+
+
+def test_generic_domain_and_row_checks(spark):
+    from carelake.operators.constraints import check_domain, check_row
+    df = spark.createDataFrame([("male",), (" Female",), ("Unknown",), (None,)], "g string")
+    assert [r.g for r in check_domain(df, "g", ["Male", "Female", "Other"]).collect()] == \
+        [" Female", "Unknown"]
+    p = spark.createDataFrame([(D(2025, 1, 2), D(2025, 1, 1)), (D(2025, 1, 1), D(2025, 1, 1)),
+                               (D(2025, 1, 1), None)], "issue_date date, expiration_date date")
+    bad = check_row(p, F.col("expiration_date") >= F.col("issue_date")).collect()
+    assert len(bad) == 1
+
+
+def test_schema_mismatch_fails_the_load(spark):
+    from carelake.sources.tables import SchemaMismatch, load_table
+    wrong = spark.createDataFrame([("x", "Scheduled")], "status_id string, status_name string")
+    with pytest.raises(SchemaMismatch):
+        load_table(wrong, "statuses")
+    with pytest.raises(SchemaMismatch):
+        load_table(wrong.select("status_name"), "statuses")
