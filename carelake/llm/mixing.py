@@ -132,3 +132,12 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document of ``<folder>/documents.parquet`` the mix takes."""
     found = mix(read_table(spark, folder, "documents", "doc_id", "text", "source"))
     return found.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def take_mix(docs: DataFrame) -> DataFrame:
+    """``docs`` as the mix takes them: left out, once or twice. All columns stay. Rows
+    that share a doc_id are taken alike, as often as the first of them is."""
+    copies = mix(docs.select("doc_id", "text", "source")).where("copies > 0").groupBy(
+        F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))

@@ -132,3 +132,10 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of ``<folder>/documents.parquet``, fingerprints in hexadecimal."""
     found = near_duplicates(read_table(spark, folder, "documents", "doc_id", "text"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the
+    smallest doc_id. All columns stay; a group whose ids are all null stays whole."""
+    gone = near_duplicates(docs.select("doc_id", "text")).where("doc_id > component_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

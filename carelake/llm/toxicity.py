@@ -225,3 +225,9 @@ def document_toxicity(spark: SparkSession, folder: str, least: float = 0.7) -> D
     return with_toxicity(docs, model).select(
         "doc_id", (remainder_of_id("doc_id", 3) == 1).alias("held_out"), "score",
         (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def keep_clean(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFrame:
+    """``docs`` without the documents scored ``least`` or higher. All columns stay."""
+    model = train(docs.select("text"), labelled_for_training(docs, labels))
+    return with_toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < least).drop("_toxicity")
