@@ -14,7 +14,7 @@ from carelake.schema import LABEL_FIXES
 ColumnOrName = Column | str
 
 # H:MM, HH:MM or HH:MM:SS. Hours, minutes and seconds are range-checked below.
-_TIME_RE = r"^([0-9]):([0-9]{2})$|^([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
+_TIME_RE = r"^([0-9]):([0-9]{2})\z|^([0-9]{2}):([0-9]{2})(:([0-9]{2}))?\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.operators import checks as V
 from carelake.operators import constraints as C
+from carelake.plans.versions import work_dir
 from carelake.schema import DEFAULT_AS_OF, TABLE_NAMES
 from carelake.sources.tables import ClinicData
 
@@ -102,6 +104,14 @@ def weekend_shift_conflicts(spark: SparkSession, root: str, days: int = 2) -> Da
     return V.weekend_shift_conflicts(ClinicData(spark, root).current, days)
 
 
-def quarantine_bad_appointments(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_bad_appointments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the appointments that can't be used, with their reasons, to
+    ``<out>/quarantined`` and the others unchanged to ``<out>/passed``. Returns one
+    row per (appointment_id, reason)."""
     d = ClinicData(spark, root)
-    return V.quarantine_bad_appointments(d.current, d.patients, d.staff, d.statuses)
+    out = (out or work_dir(spark, "quarantine")).rstrip("/")
+    bad, good = V.split_quarantine(d.current, d.patients, d.staff, d.statuses)
+    bad.write.mode("overwrite").parquet(f"{out}/quarantined")
+    good.write.mode("overwrite").parquet(f"{out}/passed")
+    return spark.read.schema(bad.schema).parquet(f"{out}/quarantined").select(
+        "appointment_id", F.explode("reasons").alias("reason"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.functions.sqlparts import BASE_CTES
 from carelake.operators.current import latest_versions, parse_feed_times
-from carelake.plans.versions import VersionedTable, batch_bounds, batch_rows, work_dir
+from carelake.plans.versions import VersionedTable, batch_rows, feed_batches, work_dir
 from carelake.schema import CURRENT_APPOINTMENT_COLUMNS, CURRENT_SCHEMA
 from carelake.sources.tables import ClinicData
 
@@ -52,11 +52,11 @@ def merge_batch(table: VersionedTable, batch: DataFrame, tag: str,
 def merge_feed(spark: SparkSession, feed: DataFrame, table: VersionedTable,
                unit: str = "quarter") -> DataFrame:
     """Apply the feed batch by batch (by ``loaded_at`` truncated to ``unit``),
-    skipping batches already committed, and return the current table."""
+    skipping batches already committed with the same rows, and return the
+    current table. A later delivery may add rows to any batch."""
     done = table.tags()
     latest = table.latest()
-    for start in batch_bounds(spark, feed, unit):
-        tag = f"{unit}:{start.isoformat()}"
+    for start, tag in feed_batches(feed, unit):
         if tag not in done:
             latest = merge_batch(table, batch_rows(feed, start, unit), tag, latest, done)
     return table.read(latest) if latest else table.read_or_empty()

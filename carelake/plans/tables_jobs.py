@@ -18,9 +18,9 @@ from carelake.operators.current import (
     parse_feed_times,
 )
 from carelake.plans.merge import current_table, merge_batch
-from carelake.plans.versions import VersionedTable, batch_bounds, batch_rows, work_dir
+from carelake.plans.versions import VersionedTable, batch_rows, feed_batches, work_dir
 from carelake.schema import CURRENT_APPOINTMENT_COLUMNS, CURRENT_SCHEMA, RAW_SCHEMAS, TABLE_NAMES
-from carelake.sources.tables import ClinicData, read_raw
+from carelake.sources.tables import ClinicData, check_files, read_raw
 
 # --------------------------------------------------------------------------
 # load_raw_tables
@@ -34,6 +34,7 @@ def load_raw_tables(spark: SparkSession, root: str, out: str | None = None) -> D
     out = (out or work_dir(spark, "raw")).rstrip("/")
     counts = []
     for name in TABLE_NAMES:
+        check_files(spark, root, name)
         read_raw(spark, root, name).write.mode("overwrite").parquet(f"{out}/{name}")
         counts.append(spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{out}/{name}")
                       .agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_loaded")))
@@ -80,12 +81,14 @@ def update_history(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 def appointment_version_history(spark: SparkSession, root: str,
                                 out: str | None = None) -> DataFrame:
-    """Write the version history of the whole feed and return it."""
-    out = out or work_dir(spark, "appointment_history")
-    feed = ClinicData(spark, root).feed
-    version_intervals(parse_feed_times(appointment_versions(feed))).write.mode(
-        "overwrite").parquet(out)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(out)
+    """Take the feed of ``root`` into the version history kept at ``out`` and
+    return the history. A newer version closes the one before it; without an
+    earlier history the feed starts one."""
+    table = VersionedTable(spark, out or work_dir(spark, "appointment_history"), HISTORY_SCHEMA)
+    version = (table.latest() or 0) + 1
+    table.write(update_history(table.read_or_empty(), ClinicData(spark, root).feed), version)
+    table.commit(version, f"delivery:{version}")
+    return table.read(version)
 
 
 APPOINTMENT_VERSION_HISTORY_SQL = f"""
@@ -106,10 +109,11 @@ PARTITIONED_SCHEMA = T.StructType(CURRENT_SCHEMA.fields + [
 
 def write_month_partitioned(appts: DataFrame, path: str) -> None:
     """Write appointments partitioned by ``month_start``, derived here from
-    the final ``appointment_date`` so it reflects every date repair."""
+    the final ``appointment_date`` so it reflects every date repair. A month
+    too large for one task is written by several."""
     (appts.select(*CURRENT_APPOINTMENT_COLUMNS)
      .withColumn("month_start", month_start("appointment_date"))
-     .repartition("month_start")
+     .hint("rebalance", F.col("month_start"))
      .write.mode("overwrite").partitionBy("month_start").parquet(path))
 
 
@@ -181,8 +185,7 @@ def incremental_month_refresh(spark: SparkSession, root: str, out: str | None =
     res = VersionedTable(spark, f"{out}/monthly", MONTHLY_SCHEMA)
     done, cur_done = res.tags(), cur.tags()
     cur_v, res_v = cur.latest(), res.latest()
-    for start in batch_bounds(spark, d.feed, unit):
-        tag = f"{unit}:{start.isoformat()}"
+    for start, tag in feed_batches(d.feed, unit):
         if tag in done:
             continue
         batch = batch_rows(d.feed, start, unit)

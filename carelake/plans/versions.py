@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from carelake.session import shared_dir, work_dir
 
-__all__ = ["VersionedTable", "batch_bounds", "batch_rows", "next_bound", "read_or_none",
+__all__ = ["VersionedTable", "batch_rows", "feed_batches", "next_bound", "read_or_none",
            "shared_dir", "work_dir"]
 
 _COMMIT_SCHEMA = T.StructType([
@@ -37,6 +37,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its (possibly remote) file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None):
     if not path_exists(spark, path):
         return None
@@ -109,13 +116,16 @@ class VersionedTable:
         return df
 
 
-def batch_bounds(spark: SparkSession, feed: DataFrame, unit: str = "quarter") -> list:
-    """Start timestamps of the feed's load batches (``loaded_at`` truncated to
-    ``unit``), in order. One value per calendar unit, so the list is bounded
-    by the feed's time span, not its size."""
-    b = F.date_trunc(unit, "loaded_at")
-    return [r[0] for r in feed.select(b.alias("b")).filter("b IS NOT NULL").distinct()
-            .orderBy("b").collect()]
+def feed_batches(feed: DataFrame, unit: str = "quarter") -> list[tuple[_dt.datetime, str]]:
+    """The feed's load batches (``loaded_at`` truncated to ``unit``), in order,
+    as (start, tag). The tag covers the batch's rows, so that a batch which a
+    later delivery adds to gets a new tag and is taken in again. One value per
+    calendar unit: the list is bounded by the feed's time span, not its size."""
+    rows = (feed.groupBy(F.date_trunc(unit, "loaded_at").alias("b"))
+            .agg(F.count("*").alias("n"),
+                 F.sum(F.xxhash64("appointment_id", "loaded_at").cast("decimal(38,0)")).alias("h"))
+            .filter("b IS NOT NULL").orderBy("b").collect())
+    return [(r["b"], f"{unit}:{r['b'].isoformat()}:{r['n']}:{r['h']}") for r in rows]
 
 
 def next_bound(start: _dt.datetime, unit: str) -> _dt.datetime:

@@ -56,21 +56,18 @@ def load_table(df: DataFrame, name: str, schema: T.StructType | None = None) ->
                       else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-# Paths whose footer schema was already checked in this process.
-_CHECKED: set[tuple[str, str]] = set()
+def read_raw(spark: SparkSession, root: str, name: str, layout: str = LAYOUT) -> DataFrame:
+    """Read one raw table and check it against its declared schema, on every
+    read: a table may be delivered anew under the same path."""
+    return load_table(spark.read.parquet(table_path(root, name, layout)), name)
 
 
-def read_raw(spark: SparkSession, root: str, name: str, layout: str = LAYOUT) -> DataFrame:
-    """Read one raw table and check it against its declared schema. Only
-    the Parquet footers are read here; rows are read when a job runs. Once a
-    path has passed, later reads declare the schema and skip inference."""
-    path = table_path(root, name, layout)
-    if (path, name) in _CHECKED:
-        return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
-    df = load_table(spark.read.parquet(path), name)
-    if [f.dataType for f in df.schema.fields] == [f.dataType for f in RAW_SCHEMAS[name].fields]:
-        _CHECKED.add((path, name))
-    return df
+def check_files(spark: SparkSession, root: str, name: str, layout: str = LAYOUT) -> None:
+    """Check every file of a table on its own. A reader takes the schema of a
+    folder from one file and returns nulls for a column that another lacks."""
+    files = spark.read.parquet(table_path(root, name, layout)).inputFiles()
+    for path in files if len(files) > 1 else []:
+        load_table(spark.read.parquet(path), name)
 
 
 class ClinicData:

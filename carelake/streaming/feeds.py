@@ -6,13 +6,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.plans.versions import is_folder
 from carelake.schema import RAW_SCHEMAS
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1,
                  pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (files named
-    ``<name>.parquet`` unless ``pattern`` says otherwise), oldest first."""
+    """Stream table ``name`` of ``folder``, oldest file first. The table is one
+    file ``<name>.parquet`` or a folder of that name, to which a feed adds files;
+    ``pattern`` chooses files by another name."""
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    if pattern is None and is_folder(spark, table):
+        folder, pattern = table, "*.parquet"
     return (spark.readStream.schema(RAW_SCHEMAS[name])
             .option("pathGlobFilter", pattern or f"{name}.parquet")
             .option("maxFilesPerTrigger", files_per_batch)

@@ -35,14 +35,7 @@ def shuffled_root(spark, small_root):
     return root
 
 
-def test_upserts_equal_batch_merge(spark, shuffled_root, monkeypatch):
-    from carelake.streaming import feeds
-    orig = feeds.table_stream
-
-    def nested(spark_, folder, name, files_per_batch=1, pattern=None):
-        return orig(spark_, f"{folder}/{name}.parquet", name, files_per_batch, "*.parquet")
-
-    monkeypatch.setattr(jobs, "table_stream", nested)
+def test_upserts_equal_batch_merge(spark, shuffled_root):
     got = jobs.stream_appointment_upserts(spark, shuffled_root)
     want = merge_appointment_batches(spark, shuffled_root, unit="quarter")
     assert sorted(got.collect()) == sorted(want.collect())
