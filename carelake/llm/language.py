@@ -7,8 +7,9 @@ tables are counted over all labelled training documents.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,51 +19,66 @@ from pyspark.sql import functions as F
 from carelake.llm.common import read_table, remainder_of_id, stored
 from carelake.llm.words import LETTERS, count_in_tasks
 
-LONGEST = 5
-
-
-def grams(word: str, n: int) -> list[str]:
-    """The n-grams of a word with its ends marked; none if it is too short."""
-    w = f"<{word}>" if n > 1 else word
-    return [w[i:i + n] for i in range(len(w) - n + 1)]
+LONGEST = 4
 
 
 def _parts(lang: str, words: Counter) -> Iterator[tuple]:
-    found: Counter = Counter()
+    longest: Counter = Counter()
     for w, n in words.items():
         yield lang, 0, w, n
+        # Padded, each place in the word starts one n-gram of every size.
+        w = f"<{w}>   "
+        for i in range(len(w) - LONGEST + 1):
+            longest[w[i:i + LONGEST]] += n
+    shorter: Counter = Counter()
+    for g, n in longest.items():
         for k in range(1, LONGEST + 1):
-            for g in grams(w, k):
-                found[k, g] += n
-    for (k, g), n in found.items():
-        yield lang, k, g, n
+            shorter[g[:k]] += n
+    for g, n in shorter.items():
+        if " " not in g and g not in "<>":
+            yield lang, len(g), g, n
 
 
 class Model:
-    """Log frequencies by language. ``tables[0]`` holds words, ``tables[n]`` n-grams."""
+    """Log frequencies by language, a row for each known word and n-gram."""
 
-    def __init__(self, rows: list, totals: dict[tuple[str, int], int]):
+    def __init__(self, parts: Iterable[tuple[str, int, str, int]], totals: dict[tuple[str, int], int]):
         self.langs = sorted({lang for lang, _ in totals})
-        at = {lang: i for i, lang in enumerate(self.langs)}
-        counts: dict[int, dict[str, np.ndarray]] = defaultdict(dict)
-        for r in rows:
-            counts[r["size"]].setdefault(r["part"], np.zeros(len(at), np.float32))[at[r["lang"]]] = r["n"]
-        self.tables = {}
-        for size, table in counts.items():
-            total = np.array([totals.get((lang, size), 0) for lang in self.langs], np.float32)
-            self.tables[size] = {p: np.log((c + 0.5) / (total + 0.5 * len(table) + 1)) for p, c in table.items()}
-
-    def word(self, word: str) -> np.ndarray:
-        """Log frequency of a word in each language, up to a constant."""
-        known = self.tables.get(0, {}).get(word)
-        if known is not None:
-            return known
+        self.words: dict[str, int] = {}
+        self.grams: dict[str, int] = {}
+        cells = [((self.grams if size else self.words), part, size, self.langs.index(lang), n)
+                 for lang, size, part, n in parts]
+        sizes = [0]  # row 0 says nothing: it is for words without any known part
+        for table, part, size, _, _ in cells:
+            if part not in table:
+                table[part] = len(sizes)
+                sizes.append(size)
+        counts = np.zeros((len(sizes), len(self.langs)))
+        for table, part, _, lang, n in cells:
+            counts[table[part], lang] = n
+        kinds = np.array(sizes)
+        total = np.array([[totals.get((lang, k), 0) for lang in self.langs] for k in range(LONGEST + 1)], float)
+        known = np.bincount(kinds, minlength=LONGEST + 1)
+        self.rows = np.log((counts + 0.5) / (total + 0.5 * known[:, None] + 1)[kinds]).astype(np.float32)
+        self.rows[0] = 0
+
+    def _row(self, word: str) -> list[int]:
+        if (known := self.words.get(word)) is not None:
+            return [known]
+        word = f"<{word}>"
         for n in range(LONGEST, 0, -1):
-            table = self.tables.get(n, {})
-            found = [table[g] for g in grams(word, n) if g in table]
+            found = [i for j in range(len(word) - n + 1) if (i := self.grams.get(word[j:j + n])) is not None]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.langs), np.float32)
+                return found
+        return [0]
+
+    def score(self, words: list[str]) -> np.ndarray:
+        """Log frequency of each word in each language: its own, or the mean of the
+        longest n-grams of it that are known."""
+        found = [self._row(w) for w in words]
+        sizes = np.array([len(f) for f in found])
+        sums = np.add.reduceat(self.rows[list(chain.from_iterable(found))], np.cumsum(sizes) - sizes, axis=0)
+        return sums / sizes[:, None]
 
 
 class Scorer:
@@ -73,31 +89,31 @@ class Scorer:
         self.seen: dict[str, int] = {}
         self.rows = np.zeros((1024, len(model.langs)), np.float32)
 
-    def _at(self, word: str) -> int:
-        i = self.seen.get(word)
-        if i is None:
-            i = self.seen[word] = len(self.seen)
-            if i == len(self.rows):
-                self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-            self.rows[i] = self.model.word(word)
-        return i
+    def _learn(self, words: list[str]) -> None:
+        end = len(self.seen) + len(words)
+        while end > len(self.rows):
+            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+        self.rows[len(self.seen):end] = self.model.score(words)
+        self.seen.update(zip(words, range(len(self.seen), end)))
 
     def __call__(self, text: str | None) -> tuple[str, float]:
-        total, n = np.zeros(len(self.model.langs)), 0
-        for start in range(0, len(words := LETTERS.findall((text or "").lower())), self.most):
+        words = LETTERS.findall((text or "").lower())
+        total, n = np.zeros(len(self.model.langs)), len(words) if self.model.langs else 0
+        for start in range(0, n, self.most):
             if len(self.seen) > self.most:
                 self.seen.clear()
-            at = [self._at(w) for w in words[start:start + self.most]]
-            total += self.rows[at].sum(axis=0, dtype=np.float64)
-            n += len(at)
-        if not n or not self.model.langs:
+            part = words[start:start + self.most]
+            if new := list(set(part).difference(self.seen)):
+                self._learn(new)
+            total += self.rows[[self.seen[w] for w in part]].sum(axis=0, dtype=np.float64)
+        if not n:
             return "und", 0.0
         p = np.exp(total - total.max())
         best = int(p.argmax())
         return self.model.langs[best], float(p[best] / p.sum())
 
 
-def train(docs: DataFrame, most_words: int = 150_000, most_grams: int = 150_000) -> Model:
+def train(docs: DataFrame, most_words: int = 60_000, most_grams: int = 60_000) -> Model:
     """A model of ``docs`` (text, lang), counted over all of them. Only the commonest
     words and n-grams are kept, which bounds the size of what each task loads; rarer
     words are left to the back-off."""
@@ -105,9 +121,9 @@ def train(docs: DataFrame, most_words: int = 150_000, most_grams: int = 150_000)
                                    "lang string, size int, part string", _parts), "language-counts")
     totals = {(r["lang"], r["size"]): r["n"] for r in counts.groupBy("lang", "size").agg(F.sum("n").alias("n")).collect()}
     order = [F.desc("n"), "part", "lang"]
-    rows = (counts.where("size = 0").orderBy(*order).limit(most_words).collect()
-            + counts.where("size > 0").orderBy(*order).limit(most_grams).collect())
-    return Model(rows, totals)
+    kept = [counts.where(which).orderBy(*order).limit(most).select("lang", "size", "part", "n").toArrow()
+            for which, most in (("size = 0", most_words), ("size > 0", most_grams))]
+    return Model(chain.from_iterable(zip(*(c.to_pylist() for c in t.columns)) for t in kept), totals)
 
 
 def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
