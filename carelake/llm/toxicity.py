@@ -102,20 +102,24 @@ class Decoder:
         return "".join(reversed(out)).split()
 
 
-def restored(text: str | None, decode: Decoder) -> Iterator[str]:
-    """The words of a text, followed by those that its disguised stretches stand for."""
-    text = (text or "").lower()
-    yield from LETTERS.findall(text)
+def disguised(text: str, decode: Decoder) -> Iterator[str]:
+    """The words that disguised stretches of a lower-case text stand for."""
     for m in SPELLED.finditer(text):
         yield from decode(m[0])
     repeats = TRIPLE.search(text) is not None
     for token in set(text.split()):
-        if not token.isalpha() or repeats:
+        if repeats or not token.isalpha():
             token = token.strip(EDGES)
             if (not token.isalpha() or TRIPLE.search(token)) and LETTERS.search(token):
                 yield from decode(token)
 
 
+def restored(text: str | None, decode: Decoder) -> list[str]:
+    """The words of a text, followed by those that its disguised stretches stand for."""
+    text = (text or "").lower()
+    return [*LETTERS.findall(text), *disguised(text, decode)]
+
+
 def language_model(docs: DataFrame, most: int = 100_000) -> dict[str, int]:
     """The commonest letter trigrams of all ``docs``, with their counts."""
     counts = count_in_tasks(docs.select(F.lit("").alias("all"), "text"), "all", "text", "gram string", _trigrams)
@@ -129,7 +133,7 @@ class Model:
         self.trigrams, self.words, self.bias, self.slope = trigrams, words, bias, slope
 
     def strength(self, text: str | None, decode: Decoder) -> float:
-        return sum(self.words[w] for w in set(restored(text, decode)).intersection(self.words))
+        return sum(self.words[w] for w in self.words.keys() & restored(text, decode))
 
     def score(self, text: str | None, decode: Decoder) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.bias + self.slope * self.strength(text, decode)))))
