@@ -157,9 +157,11 @@ def birth_candidates(patients: DataFrame, feed_dates: DataFrame) -> DataFrame:
             .filter(F.col("date_of_birth") > lo))
 
 
-def appointments_before_birth(current: DataFrame, patients: DataFrame) -> DataFrame:
-    """Current appointments dated strictly before the patient's birth."""
-    p = birth_candidates(patients, current)
+def appointments_before_birth(current: DataFrame, patients: DataFrame,
+                              feed: DataFrame | None = None) -> DataFrame:
+    """Current appointments dated strictly before the patient's birth. The raw
+    ``feed``, if given, bounds the dates without deduplicating them first."""
+    p = birth_candidates(patients, current if feed is None else feed)
     return (current.select("appointment_id", "patient_id", "appointment_date")
             .join(p, "patient_id")
             .filter(F.col("appointment_date") < F.col("date_of_birth"))

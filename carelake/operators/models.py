@@ -8,20 +8,27 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.exprs import age_years, lit_date
 from carelake.operators.analytics import lead_days
 from carelake.operators.current import active_appointments, doctor_clinics, labelled_statuses
 from carelake.schema import COMPLETED_KEY, DEFAULT_AS_OF, NO_SHOW_KEY
+from carelake.session import stored
 
 FEATURES = ["lead", "log_lead", "age", "young_adult", "hour", "weekday", "weekend",
             "prior_visits", "prior_no_shows", "prior_rate", "no_history"]
 
 
+def known_date() -> Column:
+    """The day up to which a booking's history counts: when it was made, or the
+    visit's own day if that was earlier, so that no visit counts its own outcome."""
+    return F.least(F.to_date("booked_at"), "appointment_date")
+
+
 def prior_outcomes(labelled: DataFrame) -> DataFrame:
-    """Per (patient_id, booked_date): completed and no-show outcomes of the
+    """Per (patient_id, known_date): completed and no-show outcomes of the
     patient's appointments dated strictly before that day.
 
     Both sides are first reduced to one row per patient and day, so the
@@ -33,7 +40,7 @@ def prior_outcomes(labelled: DataFrame) -> DataFrame:
     days = (labelled.groupBy("patient_id", F.col("appointment_date").alias("day"))
             .agg(F.count("*").alias("n"), F.count_if("is_no_show").alias("ns"))
             .withColumn("kind", F.lit(1)))
-    asks = (labelled.select("patient_id", F.to_date("booked_at").alias("day")).distinct()
+    asks = (labelled.select("patient_id", known_date().alias("day")).distinct()
             .withColumn("n", F.lit(0).cast("long")).withColumn("ns", F.lit(0).cast("long"))
             .withColumn("kind", F.lit(0)))
     w = (Window.partitionBy("patient_id").orderBy("day", "kind")
@@ -42,7 +49,7 @@ def prior_outcomes(labelled: DataFrame) -> DataFrame:
             .withColumn("prior_visits", F.sum("n").over(w))
             .withColumn("prior_no_shows", F.sum("ns").over(w))
             .filter(F.col("kind") == 0)
-            .select("patient_id", F.col("day").alias("booked_date"), "prior_visits",
+            .select("patient_id", F.col("day").alias("known_date"), "prior_visits",
                     "prior_no_shows"))
 
 
@@ -56,8 +63,8 @@ def risk_features(current: DataFrame, statuses: DataFrame, patients: DataFrame)
                         "booked_at", "is_no_show"))
     prior = prior_outcomes(labelled)
     dob = patients.select("patient_id", "date_of_birth")
-    f = (labelled.withColumn("booked_date", F.to_date("booked_at"))
-         .join(prior, ["patient_id", "booked_date"], "left")
+    f = (labelled.withColumn("known_date", known_date())
+         .join(prior, ["patient_id", "known_date"], "left")
          .join(dob, "patient_id", "left"))
     age = age_years("date_of_birth", F.col("appointment_date"))
     lead = F.greatest(lead_days(), F.lit(0)).cast("double")
@@ -71,8 +78,8 @@ def risk_features(current: DataFrame, statuses: DataFrame, patients: DataFrame)
         F.coalesce(F.col("appointment_time") / 3600.0, F.lit(12.0)).alias("hour"),
         F.weekday("appointment_date").cast("double").alias("weekday"),
         (F.weekday("appointment_date") >= 5).cast("double").alias("weekend"),
-        visits.alias("prior_visits"),
-        F.coalesce("prior_no_shows", F.lit(0)).cast("double").alias("prior_no_shows"),
+        F.log1p(visits).alias("prior_visits"),
+        F.log1p(F.coalesce("prior_no_shows", F.lit(0)).cast("double")).alias("prior_no_shows"),
         ((F.coalesce("prior_no_shows", F.lit(0)) + 0.2) / (visits + 1.0)).alias("prior_rate"),
         (visits == 0).cast("double").alias("no_history"))
 
@@ -84,7 +91,7 @@ def no_show_risk_model(current: DataFrame, statuses: DataFrame, patients: DataFr
     and score those dated ``score_from`` through ``score_to``:
     (appointment_id, no_show_probability). Training runs distributed
     (tree-aggregated gradients); no row is collected."""
-    feats = risk_features(current, statuses, patients)
+    feats = stored(risk_features(current, statuses, patients), "risk-features")
     train = feats.filter(F.col("appointment_date") < lit_date(train_before))
     score = feats.filter(F.col("appointment_date").between(lit_date(score_from),
                                                            lit_date(score_to)))

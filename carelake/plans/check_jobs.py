@@ -88,7 +88,7 @@ def completed_without_diagnosis(spark: SparkSession, root: str) -> DataFrame:
 
 def appointments_before_birth(spark: SparkSession, root: str) -> DataFrame:
     d = ClinicData(spark, root)
-    return V.appointments_before_birth(d.current, d.patients)
+    return V.appointments_before_birth(d.current, d.patients, d.feed)
 
 
 def after_hours_appointments(spark: SparkSession, root: str, opens: str = "08:00",
@@ -101,14 +101,14 @@ def weekend_appointments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekend_shift_conflicts(spark: SparkSession, root: str, days: int = 2) -> DataFrame:
-    return V.weekend_shift_conflicts(ClinicData(spark, root).current, days)
+    return V.weekend_shift_conflicts(ClinicData(spark, root).settled().current, days)
 
 
 def quarantine_bad_appointments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the appointments that can't be used, with their reasons, to
     ``<out>/quarantined`` and the others unchanged to ``<out>/passed``. Returns one
     row per (appointment_id, reason)."""
-    d = ClinicData(spark, root)
+    d = ClinicData(spark, root).settled()
     out = (out or work_dir(spark, "quarantine")).rstrip("/")
     bad, good = V.split_quarantine(d.current, d.patients, d.staff, d.statuses)
     bad.write.mode("overwrite").parquet(f"{out}/quarantined")

@@ -35,7 +35,7 @@ def audit_sample_by_clinic(spark: SparkSession, root: str, n: int = 25,
 
 
 def resolve_doctor_double_bookings(spark: SparkSession, root: str) -> DataFrame:
-    d = ClinicData(spark, root)
+    d = ClinicData(spark, root).settled()
     return S.resolve_doctor_double_bookings(d.current, d.statuses)
 
 

@@ -3,14 +3,16 @@
 The current table keeps one row per appointment: its version with the
 latest ``loaded_at``. Merging is a max over versions, so applying a batch
 twice or in any order gives the same table, and a late, older version never
-replaces a newer one. Each merge writes a new version of the table and
-commits it with the batch's id; a stopped run resumes at the first batch
-without a commit.
+replaces a newer one. The table is split into buckets by a hash of the
+appointment's id. Each merge writes a new version of the buckets that its batch
+touches, and no others, and commits it with the batch's id; a stopped run
+resumes at the first batch without a commit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.functions.sqlparts import BASE_CTES
 from carelake.operators.current import latest_versions, parse_feed_times
@@ -19,8 +21,50 @@ from carelake.schema import CURRENT_APPOINTMENT_COLUMNS, CURRENT_SCHEMA
 from carelake.sources.tables import ClinicData
 
 
-def current_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, CURRENT_SCHEMA)
+#: Buckets of the current table. Fixed for the life of a table.
+BUCKETS = 32
+
+
+def bucket() -> Column:
+    return F.pmod(F.xxhash64("appointment_id"), F.lit(BUCKETS)).cast("int")
+
+
+class CurrentTable(VersionedTable):
+    """Current appointments, of which a version holds only the buckets it changed."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, CURRENT_SCHEMA)
+
+    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
+        """The table as of ``version`` (the latest by default), or only its ``buckets``:
+        each as the last version that wrote it left it."""
+        log = self.commits()
+        if log is None:
+            return None
+        written = log.select("version", F.explode("buckets").alias("bucket"))
+        if version is not None:
+            written = written.filter(F.col("version") <= version)
+        last = written.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+        paths = [f"{self.path(r['version'])}/bucket={r['bucket']}" for r in last
+                 if buckets is None or r["bucket"] in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def merge(self, batch: DataFrame, latest: int | None, tag: str) -> int:
+        """Commit ``batch`` (raw feed rows) on top of version ``latest``."""
+        touched = sorted(r[0] for r in batch.select(bucket()).distinct().collect())
+        version = (latest or 0) + 1
+        if touched:
+            base = self.read(latest, touched) if latest else self.spark.createDataFrame([], self.schema)
+            rows = merge_rows(base, batch).withColumn("bucket", bucket())
+            self.write(rows.hint("rebalance", F.col("bucket")), version, ["bucket"])
+        self.commit(version, tag, touched)
+        return version
+
+
+def current_table(spark: SparkSession, path: str) -> CurrentTable:
+    return CurrentTable(spark, path)
 
 
 def merge_rows(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -30,7 +74,7 @@ def merge_rows(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_versions(both)
 
 
-def merge_batch(table: VersionedTable, batch: DataFrame, tag: str,
+def merge_batch(table: CurrentTable, batch: DataFrame, tag: str,
                 latest: int | None = None, done: set[str] | None = None) -> int:
     """Merge one batch into ``table`` as a new committed version, unless a
     batch with this tag was already committed. Returns the latest version.
@@ -41,15 +85,12 @@ def merge_batch(table: VersionedTable, batch: DataFrame, tag: str,
         latest = table.latest()
     if tag in done:
         return latest
-    base = table.read(latest) if latest else table.read_or_empty()
-    version = (latest or 0) + 1
-    table.write(merge_rows(base, batch), version)
-    table.commit(version, tag)
+    version = table.merge(batch, latest, tag)
     done.add(tag)
     return version
 
 
-def merge_feed(spark: SparkSession, feed: DataFrame, table: VersionedTable,
+def merge_feed(spark: SparkSession, feed: DataFrame, table: CurrentTable,
                unit: str = "quarter") -> DataFrame:
     """Apply the feed batch by batch (by ``loaded_at`` truncated to ``unit``),
     skipping batches already committed with the same rows, and return the

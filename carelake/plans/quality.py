@@ -44,9 +44,9 @@ def quality_checks(d: ClinicData, as_of=DEFAULT_AS_OF) -> dict[str, tuple[DataFr
 
 
 def scan(d: ClinicData, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """(check_name, violations) per check, as one plan: the checks share
-    their scans and the current-appointment exchange is computed once."""
-    parts = []
+    """(check_name, violations) per check, as one plan over current appointments
+    that are computed once."""
+    d, parts = d.settled(), []
     for name, (df, col) in quality_checks(d, as_of).items():
         n = F.coalesce(F.sum(col), F.lit(0)).cast("long") if col else F.count("*")
         parts.append(df.agg(F.lit(name).alias("check_name"), n.alias("violations")))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import repairs as M
+from carelake.session import stored
 from carelake.sources.tables import ClinicData
 
 
@@ -19,17 +20,18 @@ def drop_inactive_diagnoses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_time_corrections(spark: SparkSession, root: str, new_time: int = 42300) -> DataFrame:
-    d = ClinicData(spark, root)
-    return M.apply_time_corrections(d.current, M.double_booking_correction(d.current, new_time))
+    d = ClinicData(spark, root).settled()
+    correction = stored(M.double_booking_correction(d.current, new_time), "correction")
+    return M.apply_time_corrections(d.current, correction)
 
 
 def plan_birth_date_fixes(spark: SparkSession, root: str) -> DataFrame:
-    d = ClinicData(spark, root)
+    d = ClinicData(spark, root).settled()
     return M.plan_birth_date_fixes(d.current, d.patients)
 
 
 def apply_birth_date_fixes(spark: SparkSession, root: str) -> DataFrame:
-    d = ClinicData(spark, root)
+    d = ClinicData(spark, root).settled()
     return M.apply_birth_date_fixes(d.current, d.patients)
 
 
@@ -38,11 +40,11 @@ def shift_weekend_appointments(spark: SparkSession, root: str, days: int = 2) ->
 
 
 def shift_weekends_skip_conflicts(spark: SparkSession, root: str, days: int = 2) -> DataFrame:
-    return M.shift_weekends_skip_conflicts(ClinicData(spark, root).current, days)
+    return M.shift_weekends_skip_conflicts(ClinicData(spark, root).settled().current, days)
 
 
 def repair_audit_trail(spark: SparkSession, root: str) -> DataFrame:
-    d = ClinicData(spark, root)
+    d = ClinicData(spark, root).settled()
     return M.repair_audit_trail(d.current, d.patients)
 
 

@@ -27,6 +27,8 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("tag", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
+    # The buckets that the version wrote, for tables that are split into buckets.
+    T.StructField("buckets", T.ArrayType(T.IntegerType())),
 ])
 
 
@@ -93,8 +95,8 @@ class VersionedTable:
         w.parquet(self.path(version))
         return self.path(version)
 
-    def commit(self, version: int, tag: str) -> None:
-        row = [(version, tag, _dt.datetime.now())]
+    def commit(self, version: int, tag: str, buckets: list[int] | None = None) -> None:
+        row = [(version, tag, _dt.datetime.now(), buckets)]
         (self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
 

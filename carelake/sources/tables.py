@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.schema import RAW_SCHEMAS
+from carelake.session import stored
 
 LAYOUT = "{root}/{name}.parquet"
 
@@ -130,6 +131,14 @@ class ClinicData:
         from carelake.operators.current import current_appointments
         return current_appointments(self.feed)
 
+    def settled(self) -> ClinicData:
+        """The same tables with the current appointments computed and stored, for
+        jobs that use them several times: the feed is deduplicated once."""
+        if "current" in self._overrides:
+            return self
+        return ClinicData(self.spark, self.root, self.layout,
+                          self._overrides | {"current": stored(self.current, "current")})
+
     def table(self, name: str) -> DataFrame:
         return self.feed if name == "appointments" else getattr(self, name)
 

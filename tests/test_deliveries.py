@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from carelake.functions.exprs import parse_time
 from carelake.operators.current import current_appointments
 from carelake.plans import check_jobs, nightly, tables_jobs
-from carelake.plans.merge import merge_appointment_batches
-from carelake.plans.versions import VersionedTable
+from carelake.plans.merge import BUCKETS, current_table, merge_appointment_batches, merge_batch
+from carelake.plans.publish import publish, published_data
 from carelake.schema import TABLE_NAMES
 from carelake.sources.tables import ClinicData, SchemaMismatch, read_raw
 
@@ -51,10 +51,35 @@ def test_second_night_publishes_new_rows_and_a_stopped_one_resumes(spark, delive
         assert log.agg(F.max_by("tag", "version")).first()[0] == stage
     log = nightly.nightly_clinic_run(spark, deliveries[2], out)
     assert [r.tag for r in log.orderBy("version").collect()] == list(nightly.STAGES)
-    current = VersionedTable(spark, f"{out}/current").read()
+    current = current_table(spark, f"{out}/current").read()
     assert current.count() == ClinicData(spark, deliveries[2]).current.count()
 
 
+def test_a_batch_of_one_appointment_rewrites_one_bucket(spark, small_root):
+    out = tempfile.mkdtemp()
+    merge_appointment_batches(spark, small_root, out)
+    table, feed = current_table(spark, out), ClinicData(spark, small_root).feed
+    before, files = table.read(), set(table.read().inputFiles())
+    one = feed.limit(1).withColumn("loaded_at", F.lit("2030-01-01").cast("timestamp_ntz"))
+    version = merge_batch(table, one, "one appointment")
+    after = table.read()
+    assert {f.split("bucket=")[0][-8:-1] for f in set(after.inputFiles()) - files} == {f"v{version:06d}"}
+    assert len({f.split("bucket=")[1].split("/")[0] for f in files - set(after.inputFiles())}) == 1 < BUCKETS
+    assert after.count() == before.count() == table.read(version - 1).count()
+    assert after.filter("loaded_at = '2030-01-01'").count() == 1
+
+
+def test_dry_run_and_failed_verification_leave_the_published_version(spark, small_root, monkeypatch):
+    out, data = tempfile.mkdtemp(), ClinicData(spark, small_root)
+    assert publish(spark, data, out).version == 1
+    was = rows(published_data(spark, small_root, out).current)
+    dry = publish(spark, data, out, dry_run=True)
+    assert not dry.published and not any(dry.remaining.values())
+    monkeypatch.setattr("carelake.plans.publish.remaining_violations", lambda *tables: {"weekend_appointments": 1})
+    assert not publish(spark, data, out).published
+    assert rows(published_data(spark, small_root, out).current) == was
+
+
 def test_history_closes_the_version_before(spark, deliveries):
     out = tempfile.mkdtemp()
     tables_jobs.appointment_version_history(spark, deliveries[0], out)
