@@ -96,8 +96,9 @@ class VersionedTable:
         return self.path(version)
 
     def commit(self, version: int, tag: str, buckets: list[int] | None = None) -> None:
-        row = [(version, tag, _dt.datetime.now(), buckets)]
-        (self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1)
+        values = F.lit(version), F.lit(tag), F.localtimestamp(), F.lit(buckets)
+        (self.spark.range(0, 1, 1, 1)
+         .select(*[v.cast(f.dataType).alias(f.name) for v, f in zip(values, _COMMIT_SCHEMA)])
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
     def read(self, version: int | None = None) -> DataFrame | None:
