@@ -151,12 +151,15 @@ def _fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def train(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, most_words: int = 2_000) -> Model:
     """Fits the scorer. The language model counts all ``docs`` (text); words and curve
-    come from ``labelled`` (doc_id, text, toxic), of which a share chosen by id is taken
-    so that about ``sample`` rows remain. Without labelled rows every score is 0.5."""
+    come from ``labelled`` (text, toxic). Equal texts count once, with the label most of
+    them have, so that copies neither prove nor disprove a word. Of the distinct texts a
+    share chosen by hash is taken so that about ``sample`` remain. Without labelled rows
+    every score is 0.5."""
     trigrams = language_model(docs)
     rows = labelled.where("toxic is not null")
-    share = min(1.0, sample / max(1, rows.count()))
-    rows = stored(rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)), "toxicity-sample")
+    share = min(1.0, sample / max(1, rows.select(F.xxhash64("text")).distinct().count()))
+    rows = stored(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+                  .groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic")), "toxicity-sample")
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decode, seen = Decoder(trigrams), defaultdict(lambda: [0, 0])
@@ -175,7 +178,7 @@ def train(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, most_words
     counts = (rows.select("text", "toxic").mapInPandas(tally, "word string, clean long, toxic long").groupBy("word")
               .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3")
               .withColumn("weight", odds).where("weight > 1").orderBy(F.desc("toxic"), "word").limit(most_words))
-    found = {r["word"]: (r["weight"], r["toxic"]) for r in counts.collect()}
+    found = {r["word"]: r["weight"] for r in counts.collect()}
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decode = Decoder(trigrams)
@@ -189,8 +192,7 @@ def train(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, most_words
 
     around = (rows.where("toxic = 1").select("text").mapInPandas(surroundings, "word string, around string")
               .distinct().groupBy("word").count().collect())  # a row per word of most_words
-    words = {r["word"]: found[r["word"]][0] for r in around
-             if r["count"] >= max(4, found[r["word"]][1] / 2)}
+    words = {r["word"]: found[r["word"]] for r in around if r["count"] >= 4}
 
     def strengths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decode, model = Decoder(trigrams), Model(trigrams, words, 0.0, 0.0)

@@ -178,6 +178,23 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert [int(r.score >= 0.7) for r in found] == [r.toxic for r in found]
 
 
+def insulting(rng, i, insults, words=WORDS):
+    """A made-up text of 30 words and its label; every fourth holds the insults."""
+    text = rng.choices(words, k=30)
+    for w in insults if i % 4 == 0 else ():
+        text.insert(rng.randrange(1, 30), w)
+    return " ".join(text), int(i % 4 == 0)
+
+
+def test_copies_of_a_toxic_text_do_not_hide_its_insult(spark):
+    rng = random.Random(6)
+    rows = [insulting(rng, i, ["moron"]) for i in range(400)]
+    labelled = spark.createDataFrame([(i, *r) for i, r in enumerate([*rows, *rows[:1] * 300])],
+                                     "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
+    assert "moron" in model.words and not model.words.keys() & set(WORDS)
+
+
 def test_page_text(spark):
     body = "".join(f"<p>{' '.join(WORDS)} {i}. More &amp; more\n text.</p>" for i in range(4))
     page = (f"<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>"
