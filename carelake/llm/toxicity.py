@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -149,7 +149,7 @@ def _fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), max(0.0, float(w[1]))
 
 
-def train(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, most_words: int = 2_000) -> Model:
+def train(docs: DataFrame, labelled: DataFrame, sample: int = 20_000) -> Model:
     """Fits the scorer. The language model counts all ``docs`` (text); words and curve
     come from ``labelled`` (text, toxic). Equal texts count once, with the label most of
     them have, so that copies neither prove nor disprove a word. Of the distinct texts a
@@ -162,37 +162,28 @@ def train(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, most_words
                   .groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic")), "toxicity-sample")
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        decode, seen = Decoder(trigrams), defaultdict(lambda: [0, 0])
+        decode, seen = Decoder(trigrams), Counter()
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                for w in set(restored(text, decode)):
-                    seen[w][int(toxic)] += 1
-        yield pd.DataFrame([(w, *n) for w, n in seen.items()], columns=["word", "clean", "toxic"])
+                words = ["", *restored(text, decode), ""]
+                first = {words[i]: i for i in range(len(words) - 2, 0, -1)}
+                seen.update((w, f"{words[i - 1]} {words[i + 1]}" if toxic else None) for w, i in first.items())
+        yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["word", "around", "n"])
 
     total = {int(r["toxic"]): r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(total) < 2:
         return Model(trigrams, {}, 0.0, 0.0)
-    # The log odds ratio less twice its standard error: few documents prove little.
+    # A word's places in toxic texts count once for each surrounding, so that those in near
+    # copies of one text are one. The weight is the log odds ratio less twice its standard
+    # error: few places prove little.
     t, c = F.col("toxic") + 0.5, F.col("clean") + 0.5
     odds = F.log(t / (total[1] + 1)) - F.log(c / (total[0] + 1)) - 2 * F.sqrt(1 / t + 1 / c)
-    counts = (rows.select("text", "toxic").mapInPandas(tally, "word string, clean long, toxic long").groupBy("word")
-              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3")
-              .withColumn("weight", odds).where("weight > 1").orderBy(F.desc("toxic"), "word").limit(most_words))
-    found = {r["word"]: r["weight"] for r in counts.collect()}
-
-    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        decode = Decoder(trigrams)
-        for batch in batches:
-            out = set()
-            for text in batch["text"]:
-                words = ["", *restored(text, decode), ""]
-                first = {w: i for i, w in reversed(list(enumerate(words))) if w in found}
-                out |= {(w, f"{words[i - 1]} {words[i + 1]}") for w, i in first.items()}
-            yield pd.DataFrame(sorted(out), columns=["word", "around"])
-
-    around = (rows.where("toxic = 1").select("text").mapInPandas(surroundings, "word string, around string")
-              .distinct().groupBy("word").count().collect())  # a row per word of most_words
-    words = {r["word"]: found[r["word"]] for r in around if r["count"] >= 4}
+    counts = (rows.select("text", "toxic").mapInPandas(tally, "word string, around string, n long")
+              .groupBy("word", "around").agg(F.sum("n").alias("n"))
+              .groupBy("word").agg(F.count("around").alias("toxic"),
+                                   F.sum(F.when(F.col("around").isNull(), F.col("n")).otherwise(0)).alias("clean")))
+    words = {r["word"]: r["weight"] for r in counts.where("toxic >= 4").withColumn("weight", odds)
+             .where("weight > 1").select("word", "weight").collect()}  # at most the words of the sample's toxic texts
 
     def strengths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decode, model = Decoder(trigrams), Model(trigrams, words, 0.0, 0.0)

@@ -4,6 +4,7 @@ on small tables built here. All secrets, personal data and insults are made up."
 import os
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -195,6 +196,15 @@ def test_copies_of_a_toxic_text_do_not_hide_its_insult(spark):
     assert "moron" in model.words and not model.words.keys() & set(WORDS)
 
 
+def test_words_of_a_repeated_toxic_passage_do_not_crowd_out_an_insult(spark):
+    rng = random.Random(7)
+    passage = " ".join(f"{a}{w}{b}{c}" for a in "bdk" for w in WORDS for b in "aiou" for c in string.ascii_lowercase)
+    rows = [*(insulting(rng, i, ["moron"]) for i in range(400)),
+            *((f"river {passage} stone {rng.choice(WORDS)} {i}", 1) for i in range(120))]
+    labelled = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    assert toxicity.train(labelled, labelled).words.keys() == {"moron"}
+
+
 def test_page_text(spark):
     body = "".join(f"<p>{' '.join(WORDS)} {i}. More &amp; more\n text.</p>" for i in range(4))
     page = (f"<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>"
