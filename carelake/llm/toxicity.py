@@ -1,7 +1,7 @@
 """Toxicity scoring that first undoes obfuscation, as decoding of a noisy channel.
 
-Insults get disguised by digits for letters (1d10t), spacing (i d i o t, i.d.i.o.t)
-and repetition (iddiooot). A disguised stretch of text is a lattice: each character
+Insults get disguised by digits and signs for letters (1d10t, !diot), spacing (i d i o t,
+i.d.i.o.t) and repetition (iddiooot). A disguised stretch of text is a lattice: each character
 may stand for itself, for a letter it resembles, or for nothing. The Viterbi path
 under a character language model, counted over the whole corpus, is the restored
 text. Words of the restored text are then scored.
@@ -15,7 +15,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,9 +36,13 @@ FILLERS = " .-_*~'`,/\\"
 LOOKALIKE, FILLER, PAIR, RUN, BREAK = -1.0, -0.5, -4.0, -0.7, -6.0
 BEAM = 24
 #: Single characters with one filler between each: a word spelled out.
-SPELLED = re.compile(r"(?<![^\s])[^\s](?:[ ._*-][^\s]){3,}(?![^\s])")
+SPELLED = re.compile(r"(?<!\w)[^\s](?:[ ._*-][^\s]){3,}(?!\w)")
 TRIPLE = re.compile(r"([^\W\d_])\1\1")
+REPEATED = re.compile(r"([^\W\d_])\1+")
 EDGES = " .,;:!?\"'()[]{}<>*%&#~-_/\\|+=`^"
+#: Signs around a word that may be punctuation or letters of it.
+EITHER = "".join(c for c in EDGES if c in LOOKALIKES)
+SIGN = re.compile(f"[{re.escape(EITHER)}]")
 
 
 def _trigrams(_: str, words: Counter) -> Iterator[tuple]:
@@ -102,22 +107,88 @@ class Decoder:
         return "".join(reversed(out)).split()
 
 
-def disguised(text: str, decode: Decoder) -> Iterator[str]:
-    """The words that disguised stretches of a lower-case text stand for."""
-    for m in SPELLED.finditer(text):
-        yield from decode(m[0])
-    repeats = TRIPLE.search(text) is not None
-    for token in set(text.split()):
-        if repeats or not token.isalpha():
-            token = token.strip(EDGES)
-            if (not token.isalpha() or TRIPLE.search(token)) and LETTERS.search(token):
-                yield from decode(token)
+def single(word: str) -> str:
+    """The word with each repeated letter written once."""
+    return REPEATED.sub(r"\1", word)
+
+
+def spellings(token: str) -> set[str]:
+    """A token without the signs around it, and with those next to it that may be
+    letters: on each side none, the nearest one or all."""
+    core = token.strip(EDGES)
+    start = token.find(core)
+    before, after = token[:start], token[start + len(core):]
+    before, after = before[len(before.rstrip(EITHER)):], after[:len(after) - len(after.lstrip(EITHER))]
+    return {a + core + b for a in ("", before[-1:], before) for b in ("", after[:1], after)}
+
+
+class Reader(dict):
+    """For each token of lower-case text, the words in it and those it may stand for.
+    With ``wanted``, only words of that set."""
+
+    def __init__(self, trigrams: dict[str, int], wanted: Set[str] | None = None, most: int = 200_000):
+        super().__init__()
+        self.decode, self.wanted, self.most = Decoder(trigrams), wanted, most
+        self.ends = None if wanted is None else {w[0] + w[-1] for w in wanted}
+        self.idle: set[str] = set()  # tokens that stand for no wanted word
+
+    def words(self, text: str) -> set[str]:
+        """All that the tokens of a text stand for."""
+        found = set(chain.from_iterable([self[t] for t in set(text.split()).difference(self.idle)]))
+        if len(self.idle) > self.most:
+            self.idle.clear()
+        return found
+
+    def __missing__(self, token: str) -> tuple[str, ...]:
+        core = token.strip(EDGES)
+        # Dropping repeats from a plain word leaves its first and last letter.
+        if self.ends is not None and core.isalpha() and core[0] + core[-1] not in self.ends and (
+                core == token or not SIGN.search(token)):
+            self.idle.add(token)
+            return ()
+        words = LETTERS.findall(token)
+        if words and (not token.isalpha() or TRIPLE.search(token)):
+            for t in spellings(token):
+                if not t.isalpha() or TRIPLE.search(t):
+                    words += self.decode(t)
+        found = self._kept(words)
+        if found:
+            if len(self) > self.most:
+                self.clear()
+            self[token] = found
+        else:
+            self.idle.add(token)
+        return found
+
+    def _kept(self, words: list[str]) -> tuple[str, ...]:
+        # A letter too many can stand anywhere, so that a word is also read without repeats.
+        words = dict.fromkeys([*words, *map(single, words)])
+        return tuple(words if self.wanted is None else self.wanted & words.keys())
+
+    def spelled(self, text: str) -> Iterator[tuple[re.Match, tuple[str, ...]]]:
+        """The spelled-out stretches of a text with the words they stand for."""
+        return ((m, self._kept(self.decode(m[0]))) for m in SPELLED.finditer(text))
+
+
+def restored(text: str | None, read: Reader) -> set[str]:
+    """The words of a text and those that its disguised stretches stand for."""
+    text = (text or "").lower()
+    return read.words(text).union(*(words for _, words in read.spelled(text)))
 
 
-def restored(text: str | None, decode: Decoder) -> list[str]:
-    """The words of a text, followed by those that its disguised stretches stand for."""
+def places(text: str | None, read: Reader) -> dict[str, str]:
+    """The words of restored(), each with the tokens around its first place."""
     text = (text or "").lower()
-    return [*LETTERS.findall(text), *disguised(text, decode)]
+    tokens, found = ["", *text.split(), ""], {}
+    for i in range(1, len(tokens) - 1):
+        for w in read[tokens[i]]:
+            if w not in found:
+                found[w] = f"{tokens[i - 1]} {tokens[i + 1]}"
+    for m, words in read.spelled(text):
+        around = text[max(0, m.start() - 50):m.start()].split()[-1:] + text[m.end():m.end() + 50].split()[:1]
+        for w in words:
+            found.setdefault(w, " ".join(around))
+    return found
 
 
 def language_model(docs: DataFrame, most: int = 100_000) -> dict[str, int]:
@@ -132,11 +203,17 @@ class Model:
     def __init__(self, trigrams: dict[str, int], words: dict[str, float], bias: float, slope: float):
         self.trigrams, self.words, self.bias, self.slope = trigrams, words, bias, slope
 
-    def strength(self, text: str | None, decode: Decoder) -> float:
-        return sum(self.words[w] for w in self.words.keys() & restored(text, decode))
+    def reader(self) -> Reader:
+        return Reader(self.trigrams, self.words.keys())
+
+    def strength(self, text: str | None, read: Reader) -> float:
+        """The summed weights of the toxic words in a text. A word and its form without
+        repeated letters count once."""
+        found = restored(text, read)
+        return sum(self.words[w] for w in sorted(found - {single(w) for w in found if REPEATED.search(w)}))
 
-    def score(self, text: str | None, decode: Decoder) -> float:
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.bias + self.slope * self.strength(text, decode)))))
+    def score(self, text: str | None, read: Reader) -> float:
+        return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.bias + self.slope * self.strength(text, read)))))
 
 
 def _fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -162,12 +239,10 @@ def train(docs: DataFrame, labelled: DataFrame, sample: int = 20_000) -> Model:
                   .groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic")), "toxicity-sample")
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        decode, seen = Decoder(trigrams), Counter()
+        read, seen = Reader(trigrams), Counter()
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                words = ["", *restored(text, decode), ""]
-                first = {words[i]: i for i in range(len(words) - 2, 0, -1)}
-                seen.update((w, f"{words[i - 1]} {words[i + 1]}" if toxic else None) for w, i in first.items())
+                seen.update(places(text, read).items() if toxic else ((w, None) for w in restored(text, read)))
         yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["word", "around", "n"])
 
     total = {int(r["toxic"]): r["count"] for r in rows.groupBy("toxic").count().collect()}
@@ -186,9 +261,10 @@ def train(docs: DataFrame, labelled: DataFrame, sample: int = 20_000) -> Model:
              .where("weight > 1").select("word", "weight").collect()}  # at most the words of the sample's toxic texts
 
     def strengths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        decode, model = Decoder(trigrams), Model(trigrams, words, 0.0, 0.0)
+        model = Model(trigrams, words, 0.0, 0.0)
+        read = model.reader()
         for batch in batches:
-            yield pd.DataFrame({"x": [round(model.strength(t, decode), 3) for t in batch["text"]],
+            yield pd.DataFrame({"x": [round(model.strength(t, read), 3) for t in batch["text"]],
                                 "y": batch["toxic"].astype(float)})
 
     seen = rows.select("text", "toxic").mapInPandas(strengths, "x double, y double").toPandas()  # bounded by the sample
@@ -202,9 +278,9 @@ def with_toxicity(docs: DataFrame, model: Model, column: str = "score") -> DataF
 
     @F.pandas_udf("double")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decode = Decoder(shared.value.trigrams)
+        read = shared.value.reader()
         for texts in batches:
-            yield pd.Series([shared.value.score(t, decode) for t in texts], dtype=float)
+            yield pd.Series([shared.value.score(t, read) for t in texts], dtype=float)
 
     return docs.withColumn(column, run("text"))
 

@@ -174,7 +174,9 @@ def test_disguised_insults_are_restored_and_scored(spark):
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.train(docs.select("text"), docs)
-    asked = [("river 1d10t stone m0r0n", 1), ("i d i o t cloud m.o.r.o.n", 1), ("iddiiioot moooron", 1), ("river stone", 0), (None, 0), ("", 0)]
+    asked = [("river 1d10t stone m0r0n", 1), ("i d i o t cloud m.o.r.o.n", 1), ("iddiiioot moooron", 1), ("river stone", 0), (None, 0), ("", 0),
+             ("river i d i o t. m o r o n, cloud", 1), ("(i d i o t) sea 'm o r o n'", 1), ("river iddiott morron", 1),
+             ("river !diot (moronn)", 1), ("(!d!ot!) m0r0n! stone", 1), ("green! (river) a b c d, 1 + 1", 0)]
     found = toxicity.with_toxicity(spark.createDataFrame(asked, "text string, toxic int"), model).collect()
     assert [int(r.score >= 0.7) for r in found] == [r.toxic for r in found]
 
