@@ -48,10 +48,9 @@ SIGN = re.compile(f"[{re.escape(EITHER)}]")
 def _trigrams(_: str, words: Counter) -> Iterator[tuple]:
     out: Counter = Counter()
     for w, n in words.items():
-        if len(w) < 40:
-            w = f"  {w} "
-            for i in range(len(w) - 2):
-                out[w[i:i + 3]] += n
+        w = f"  {w} "
+        for i in range(len(w) - 2):
+            out[w[i:i + 3]] += n
     return ((g, n) for g, n in out.items())
 
 
@@ -191,10 +190,10 @@ def places(text: str | None, read: Reader) -> dict[str, str]:
     return found
 
 
-def language_model(docs: DataFrame, most: int = 100_000) -> dict[str, int]:
-    """The commonest letter trigrams of all ``docs``, with their counts."""
+def language_model(docs: DataFrame) -> dict[str, int]:
+    """The letter trigrams of all ``docs``, with their counts."""
     counts = count_in_tasks(docs.select(F.lit("").alias("all"), "text"), "all", "text", "gram string", _trigrams)
-    return {r["gram"]: r["n"] for r in counts.orderBy(F.desc("n"), "gram").limit(most).collect()}
+    return {r["gram"]: r["n"] for r in counts.collect()}  # grows with the alphabets, not the texts
 
 
 class Model:

@@ -207,6 +207,11 @@ def test_words_of_a_repeated_toxic_passage_do_not_crowd_out_an_insult(spark):
     assert toxicity.train(labelled, labelled).words.keys() == {"moron"}
 
 
+def test_letter_model_counts_long_words(spark):
+    found = toxicity.language_model(spark.createDataFrame([("ab" * 30,), ("ab",)], "text string"))
+    assert found == {"  a": 2, " ab": 2, "aba": 29, "bab": 29, "ab ": 2}
+
+
 def test_page_text(spark):
     body = "".join(f"<p>{' '.join(WORDS)} {i}. More &amp; more\n text.</p>" for i in range(4))
     page = (f"<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>"
