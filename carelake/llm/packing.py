@@ -18,7 +18,6 @@ import base64
 import bisect
 import os
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -78,8 +77,9 @@ def cut(n: int, capacity: int) -> Iterator[tuple[int, int, int]]:
 
 def token_pieces(docs: DataFrame, ranks: str, capacity: int = CAPACITY, end: int = END) -> DataFrame:
     """Cuts ``docs`` (doc_id, text) into pieces of at most ``capacity`` tokens, each
-    document closed by token ``end``. Returns doc_id, piece, start, length and
-    ids_crc32. A null text counts as empty and is one piece that holds only ``end``."""
+    document closed by token ``end``. Returns doc_id, piece, start, length and ids, the
+    piece's token ids as little-endian unsigned 32-bit numbers. A null text counts as
+    empty and is one piece that holds only ``end``."""
     with open(ranks, "rb") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -90,13 +90,13 @@ def token_pieces(docs: DataFrame, ranks: str, capacity: int = CAPACITY, end: int
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 ids = encode(text) + closing
-                rows += [(doc, piece, start, n, zlib.crc32(ids[4 * start:4 * (start + n)]))
+                rows += [(doc, piece, start, n, ids[4 * start:4 * (start + n)])
                          for piece, start, n in cut(len(ids) // 4, capacity)]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype(
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype(
                 {"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInPandas(
-        run, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        run, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -152,13 +152,13 @@ def ranked(pieces: DataFrame, counts: DataFrame) -> DataFrame:
     sizes = dealt.groupBy("length", "_group").agg(F.count("*").alias("_n"))
     before = sizes.select("length", "_group", (F.sum("_n").over(
         Window.partitionBy("length").orderBy("_group")) - F.col("_n")).alias("_before"))
-    own = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "piece", "ids_crc32"))
+    own = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "piece", "ids"))
     return (dealt.withColumn("_own", own - 1).join(before, ["length", "_group"])
             .withColumn("rank", F.col("_own") + F.col("_before")).drop("_own", "_before", "_group"))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Adds sequence_id and offset to ``pieces`` (doc_id, piece, start, length, ids_crc32).
+    """Adds sequence_id and offset to ``pieces`` (doc_id, piece, start, length, ids).
     Repeated rows are packed each time; an empty table stays empty."""
     spark = pieces.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # a row per length
@@ -167,17 +167,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     placed = ranked(pieces, spark.createDataFrame(list(counts.items()), "length long, _rows long")).join(
         F.broadcast(moves), "length").where("rank >= _first and rank < _last")
     return placed.select(
-        "doc_id", "piece", "start", "length", "ids_crc32",
+        "doc_id", "piece", "start", "length", "ids",
         F.expr("_sequence + (rank - _first) div _each").alias("sequence_id"),
         F.expr("_offset + (rank - _first) % _each * length").alias("offset"))
 
 
 def pack_documents(docs: DataFrame, ranks: str) -> DataFrame:
-    """Tokenizes ``docs`` (doc_id, text) with the vocabulary in file ``ranks`` and packs them."""
+    """Tokenizes ``docs`` (doc_id, text) with the vocabulary in file ``ranks`` and packs them.
+    A sequence is the ids of its pieces, joined in order of their offsets."""
     return pack(stored(token_pieces(docs, ranks), "token-pieces"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of ``<folder>/documents.parquet``, packed. The vocabulary is read
-    from the folder that TOKENIZER_DIR names."""
-    return pack_documents(read_table(spark, folder, "documents", "doc_id", "text"), default_ranks())
+    """All documents of ``<folder>/documents.parquet``, packed, with a
+    checksum in place of the ids. The vocabulary is read from the folder that TOKENIZER_DIR names."""
+    packed = pack_documents(read_table(spark, folder, "documents", "doc_id", "text"), default_ranks())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -5,7 +5,6 @@ import os
 import random
 import re
 import string
-import zlib
 
 import numpy as np
 import pytest
@@ -109,7 +108,7 @@ def test_packing_restores_ids_and_fills_sequences(docs):
     for i, t in enumerate(texts()):
         ids, at = np.array([*slow.encode(t or "", add_special_tokens=False).ids, 2], "<u4"), 0
         for r in sorted(by_doc[i], key=lambda r: r.piece):
-            assert (r.start, r.ids_crc32) == (at, zlib.crc32(ids[at:at + r.length].tobytes()))
+            assert (r.start, bytes(r.ids)) == (at, ids[at:at + r.length].tobytes())
             at += r.length
         assert at == len(ids)
     for places in by_sequence.values():
