@@ -71,12 +71,12 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, the one with the smallest
     doc_id. Rows without a possible copy are never shuffled. All columns stay."""
-    rows = with_possible_repeats(docs.withColumn("_key", text_key()))
+    rows = with_possible_repeats(docs.select(F.struct("*").alias("row"), text_key().alias("_key")))
     shared = rows.where("_maybe")
-    first = shared.groupBy(F.col("_key").alias("_k")).agg(F.min("doc_id").alias("_first"))
+    first = shared.groupBy(F.col("_key").alias("_k")).agg(F.min("row.doc_id").alias("_first"))
     # Joined on the id as well, so that a text with very many copies is no hot key.
-    held = shared.join(first, (F.col("_key") == F.col("_k")) & F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-    return rows.where("not _maybe").unionByName(held.dropDuplicates(["_key"])).select(*docs.columns)
+    held = shared.join(first, (F.col("_key") == F.col("_k")) & F.col("row.doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    return rows.where("not _maybe").unionByName(held.dropDuplicates(["_key"])).select("row.*")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,13 @@ of two constraints, the sources' total words and documents, until they are 0 or
 each step moves three documents so that both totals stay as they are and one document
 is settled. What is left of a group, at most two documents, meets the leftovers of
 other groups in the next round, until one small landing problem per source remains.
+A swap then makes up for what the landing, which may involve a long document, is off.
 """
 
 from __future__ import annotations
 
 import random
+from bisect import bisect_left
 from collections.abc import Callable
 from itertools import product
 
@@ -77,6 +79,22 @@ def land(sizes: list[int], shares: list[float]) -> list[float]:
     return out
 
 
+def exchange(sizes: list[int], before: list[float], after: list[float]) -> list[float]:
+    """Swaps a document taken for one left out if that brings the words of ``after``
+    nearer to those due by the shares ``before``. The number of documents stays."""
+    off = sum(s * (b - a) for s, a, b in zip(sizes, before, after))
+    open_ = [i for i, s in enumerate(before) if 0 < s < 1]
+    left, best = sorted((sizes[i], i) for i in open_ if not after[i]), (abs(off), -1, -1)
+    for i in open_:
+        if after[i]:
+            at = bisect_left(left, (sizes[i] - off, -1))
+            best = min([best, *((abs(off + size - sizes[i]), i, j) for size, j in left[max(0, at - 1):at + 1])])
+    out = list(after)
+    if best[1] >= 0:
+        out[best[1]], out[best[2]] = 0.0, 1.0
+    return out
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, seed: int = 0) -> DataFrame:
     """Decides how often each row of ``docs`` (doc_id, text, source) enters the mix.
 
@@ -101,13 +119,13 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
 
     def settle(last: bool, level: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         def run(group: pd.DataFrame) -> pd.DataFrame:
-            # Longest first: the documents left for the landing are short ones.
             group = group.sort_values(["size", "doc_id"], ascending=False)
             first = group.iloc[0]
             rng = random.Random(f"{seed}/{level}/{first['number']}/{first['doc_id']}/{first['size']}")
-            sizes = group["size"].tolist()
-            shares = flight(sizes, group["share"].tolist(), rng)
-            return group.drop(columns="_group").assign(share=land(sizes, shares) if last else shares)
+            sizes, before = group["size"].tolist(), group["share"].tolist()
+            shares = flight(sizes, before, rng)
+            return group.drop(columns="_group").assign(
+                share=exchange(sizes, before, land(sizes, shares)) if last else shares)
         return run
 
     level = 0
@@ -138,6 +156,6 @@ def take_mix(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: left out, once or twice. All columns stay. Rows
     that share a doc_id are taken alike, as often as the first of them is."""
     copies = mix(docs.select("doc_id", "text", "source")).where("copies > 0").groupBy(
-        F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+        F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
+    return (docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("id")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

@@ -9,7 +9,9 @@ placing every document on its own, longest first, into the tightest gap.
 
 The rounds work on at most one run per length. Which document is which is settled
 in Spark: each gets its rank among the documents of its length, and the rank leads
-it to its sequence and place.
+it to its sequence and place. Tasks number the documents as they write them, and a
+small table of what other tasks wrote turns numbers into ranks, so that token ids
+are never shuffled.
 """
 
 from __future__ import annotations
@@ -17,22 +19,23 @@ from __future__ import annotations
 import base64
 import bisect
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.common import read_table, stored, text_of
 
 CAPACITY, END = 1024, 2
-#: Where cutting a text before each space would change its tokens: white space on both sides.
-LOOSE = re.compile(r"\s (?!\S)")
-
-
+#: Bytes of ids that a task holds before it hands them on.
+HELD = 4_000_000
+#: Rows (one per task and length) up to which the table of ranks goes to all tasks, some 50 MB.
+#: A larger one is joined by a shuffle.
+SMALL = 2_000_000
 #: How the vocabulary splits text before merging bytes, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
@@ -42,29 +45,10 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-class Encoder:
-    """Token ids as little-endian unsigned 32-bit numbers. Words are encoded once and
-    remembered: the vocabulary's split never joins text across a space that follows
-    a visible character, so that the ids of a text are those of its words in a row."""
-
-    def __init__(self, ranks: bytes, most: int = 300_000):
-        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.bpe = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=SPECIAL)
-        self.most, self.seen = most, {}
-
-    def _raw(self, text: str) -> bytes:
-        ids = self.bpe.encode(text, allowed_special="all") if "<|" in text else self.bpe.encode_ordinary(text)
-        return np.array(ids, "<u4").tobytes()
-
-    def __call__(self, text: str) -> bytes:
-        if LOOSE.search(text):
-            return self._raw(text)
-        first, *rest = text.split(" ")
-        if len(self.seen) > self.most:
-            self.seen.clear()
-        for w in set(rest).difference(self.seen):
-            self.seen[w] = self._raw(f" {w}")
-        return self._raw(first) + b"".join(map(self.seen.__getitem__, rest))
+def encoder(ranks: bytes) -> tiktoken.Encoding:
+    """The vocabulary of a file with a token and its rank on each line."""
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=SPECIAL)
 
 
 def cut(n: int, capacity: int) -> Iterator[tuple[int, int, int]]:
@@ -78,25 +62,31 @@ def cut(n: int, capacity: int) -> Iterator[tuple[int, int, int]]:
 def token_pieces(docs: DataFrame, ranks: str, capacity: int = CAPACITY, end: int = END) -> DataFrame:
     """Cuts ``docs`` (doc_id, text) into pieces of at most ``capacity`` tokens, each
     document closed by token ``end``. Returns doc_id, piece, start, length and ids, the
-    piece's token ids as little-endian unsigned 32-bit numbers. A null text counts as
+    piece's token ids as little-endian unsigned 32-bit numbers; and task and number, which
+    count the pieces of one length within the task that made them. A null text counts as
     empty and is one piece that holds only ``end``."""
     with open(ranks, "rb") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
+    columns = ["doc_id", "piece", "start", "length", "ids", "task", "number"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = Encoder(vocabulary.value)
+        encoding, task = encoder(vocabulary.value), TaskContext.get().partitionId()
         closing = np.array([end], "<u4").tobytes()
+        seen, rows, held = [0] * (capacity + 1), [], 0
         for batch in batches:
-            rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) + closing
-                rows += [(doc, piece, start, n, ids[4 * start:4 * (start + n)])
-                         for piece, start, n in cut(len(ids) // 4, capacity)]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype(
-                {"doc_id": "Int64"})
+                ids = encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + closing
+                for piece, start, n in cut(len(ids) // 4, capacity):
+                    rows.append((doc, piece, start, n, ids[4 * start:4 * (start + n)], task, seen[n]))
+                    seen[n] += 1
+                held += len(ids)
+                if held > HELD:
+                    yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+                    rows, held = [], 0
+        yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInPandas(
-        run, "doc_id long, piece int, start long, length long, ids binary")
+        run, "doc_id long, piece int, start long, length long, ids binary, task int, number long")
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -143,29 +133,20 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int,
     return moves
 
 
-def ranked(pieces: DataFrame, counts: DataFrame) -> DataFrame:
-    """Adds ``rank``, from 0 among the rows of a length. A length with n rows is
-    dealt over about sqrt(n) groups of about sqrt(n) rows, so that a length that
-    most rows have is no burden to one task."""
-    dealt = (pieces.join(F.broadcast(counts), "length")  # a row per length
-             .withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.ceil(F.sqrt("_rows")))).drop("_rows"))
-    sizes = dealt.groupBy("length", "_group").agg(F.count("*").alias("_n"))
-    before = sizes.select("length", "_group", (F.sum("_n").over(
-        Window.partitionBy("length").orderBy("_group")) - F.col("_n")).alias("_before"))
-    own = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "piece", "ids"))
-    return (dealt.withColumn("_own", own - 1).join(before, ["length", "_group"])
-            .withColumn("rank", F.col("_own") + F.col("_before")).drop("_own", "_before", "_group"))
-
-
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Adds sequence_id and offset to ``pieces`` (doc_id, piece, start, length, ids).
+    """Adds sequence_id and offset to stored ``pieces`` as token_pieces() makes them.
     Repeated rows are packed each time; an empty table stays empty."""
     spark = pieces.sparkSession
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # a row per length
+    own = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
+    earlier = stored(own.select("task", "length", "n", before.alias("before")), "length-ranks")
+    counts = {r["length"]: r["n"] for r in earlier.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # a row per length
     moves = spark.createDataFrame(best_fit(counts, capacity),
                                   "length long, _first long, _last long, _sequence long, _each long, _offset long")
-    placed = ranked(pieces, spark.createDataFrame(list(counts.items()), "length long, _rows long")).join(
-        F.broadcast(moves), "length").where("rank >= _first and rank < _last")
+    small = earlier.count() <= SMALL
+    placed = (pieces.join(F.broadcast(earlier.drop("n")) if small else earlier.drop("n"), ["task", "length"])
+              .withColumn("rank", F.col("number") + F.col("before"))
+              .join(F.broadcast(moves), "length").where("rank >= _first and rank < _last"))
     return placed.select(
         "doc_id", "piece", "start", "length", "ids",
         F.expr("_sequence + (rank - _first) div _each").alias("sequence_id"),

@@ -135,7 +135,10 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the
-    smallest doc_id. All columns stay; a group whose ids are all null stays whole."""
-    gone = near_duplicates(docs.select("doc_id", "text")).where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each near-duplicate group, the one with the smallest
+    doc_id. All columns stay. Null ids come last. Where rows share the smallest doc_id, the
+    smallest hash of the text decides; rows equal in both stay together."""
+    row = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", F.xxhash64("text").alias("hash"))
+    found = near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    gone = found.where("doc_id > component_id").select(F.col("doc_id").alias("gone")).distinct()
+    return docs.select(F.struct("*").alias("row"), row.alias("key")).join(gone, F.col("key") == F.col("gone"), "left_anti").select("row.*")

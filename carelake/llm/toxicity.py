@@ -20,7 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.common import read_table, remainder_of_id, stored
@@ -34,7 +34,11 @@ FILLERS = " .-_*~'`,/\\"
 #: between letters, a letter dropped from a pair and from a longer run of the same letter,
 #: and a sign that stands for a word break.
 LOOKALIKE, FILLER, PAIR, RUN, BREAK = -1.0, -0.5, -4.0, -0.7, -6.0
-BEAM = 24
+#: How many texts and tokens a task remembers, none of them longer than this.
+KEPT, LONGEST = 50_000, 64
+#: Characters of scripts with thousands of letters. They count as one letter, so that the
+#: letter model grows with the alphabets and not with the texts.
+MANY = re.compile("[\u2e80-\ud7ff\uf900-\ufaff\U00010000-\U0010ffff]")
 #: Single characters with one filler between each: a word spelled out.
 SPELLED = re.compile(r"(?<!\w)[^\s](?:[ ._*-][^\s]){3,}(?!\w)")
 TRIPLE = re.compile(r"([^\W\d_])\1\1")
@@ -48,7 +52,7 @@ SIGN = re.compile(f"[{re.escape(EITHER)}]")
 def _trigrams(_: str, words: Counter) -> Iterator[tuple]:
     out: Counter = Counter()
     for w, n in words.items():
-        w = f"  {w} "
+        w = f"  {w if w.isascii() else MANY.sub('\u4e00', w)} "
         for i in range(len(w) - 2):
             out[w[i:i + 3]] += n
     return ((g, n) for g, n in out.items())
@@ -65,12 +69,15 @@ class Decoder:
         self.seen: dict[str, list[str]] = {}
 
     def _step(self, state: str, c: str) -> float:
-        return self.log.get(state + c, -9.0)
+        gram = state + c
+        return self.log.get(gram if gram.isascii() else MANY.sub("\u4e00", gram), -9.0)
 
     def __call__(self, text: str) -> list[str]:
         """Words that the lower-case ``text`` most likely stands for."""
+        if len(text) > LONGEST:
+            return self._decode(text)
         if text not in self.seen:
-            if len(self.seen) > 100_000:
+            if len(self.seen) > KEPT:
                 self.seen.clear()
             self.seen[text] = self._decode(text)
         return self.seen[text]
@@ -97,7 +104,7 @@ class Decoder:
                     if c in FILLERS:
                         reach(state, score + FILLER, path)
                     reach("  ", score + BREAK + self._step(state, " "), (path, " "))
-            states = dict(sorted(after.items(), key=lambda x: -x[1][0])[:BEAM])
+            states = after
         path = max(((score + self._step(s, " "), path) for s, (score, path) in states.items()), key=lambda x: x[0])[1]
         out = []
         while path:
@@ -125,7 +132,7 @@ class Reader(dict):
     """For each token of lower-case text, the words in it and those it may stand for.
     With ``wanted``, only words of that set."""
 
-    def __init__(self, trigrams: dict[str, int], wanted: Set[str] | None = None, most: int = 200_000):
+    def __init__(self, trigrams: dict[str, int], wanted: Set[str] | None = None, most: int = 2 * KEPT):
         super().__init__()
         self.decode, self.wanted, self.most = Decoder(trigrams), wanted, most
         self.ends = None if wanted is None else {w[0] + w[-1] for w in wanted}
@@ -139,25 +146,29 @@ class Reader(dict):
         return found
 
     def __missing__(self, token: str) -> tuple[str, ...]:
+        if len(token) > LONGEST:
+            return self._read(token)
+        found = self._read(token)
+        if found:
+            if len(self) > self.most:
+                self.clear()
+            self[token] = found
+        else:
+            self.idle.add(token)
+        return found
+
+    def _read(self, token: str) -> tuple[str, ...]:
         core = token.strip(EDGES)
         # Dropping repeats from a plain word leaves its first and last letter.
         if self.ends is not None and core.isalpha() and core[0] + core[-1] not in self.ends and (
                 core == token or not SIGN.search(token)):
-            self.idle.add(token)
             return ()
         words = LETTERS.findall(token)
         if words and (not token.isalpha() or TRIPLE.search(token)):
             for t in spellings(token):
                 if not t.isalpha() or TRIPLE.search(t):
                     words += self.decode(t)
-        found = self._kept(words)
-        if found:
-            if len(self) > self.most:
-                self.clear()
-            self[token] = found
-        else:
-            self.idle.add(token)
-        return found
+        return self._kept(words)
 
     def _kept(self, words: list[str]) -> tuple[str, ...]:
         # A letter too many can stand anywhere, so that a word is also read without repeats.
@@ -193,7 +204,7 @@ def places(text: str | None, read: Reader) -> dict[str, str]:
 def language_model(docs: DataFrame) -> dict[str, int]:
     """The letter trigrams of all ``docs``, with their counts."""
     counts = count_in_tasks(docs.select(F.lit("").alias("all"), "text"), "all", "text", "gram string", _trigrams)
-    return {r["gram"]: r["n"] for r in counts.collect()}  # grows with the alphabets, not the texts
+    return {r["gram"]: r["n"] for r in counts.collect()}  # bounded by the alphabets
 
 
 class Model:
@@ -225,17 +236,14 @@ def _fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), max(0.0, float(w[1]))
 
 
-def train(docs: DataFrame, labelled: DataFrame, sample: int = 20_000) -> Model:
+def train(docs: DataFrame, labelled: DataFrame) -> Model:
     """Fits the scorer. The language model counts all ``docs`` (text); words and curve
-    come from ``labelled`` (text, toxic). Equal texts count once, with the label most of
-    them have, so that copies neither prove nor disprove a word. Of the distinct texts a
-    share chosen by hash is taken so that about ``sample`` remain. Without labelled rows
-    every score is 0.5."""
+    come from ``labelled`` (text, toxic), a sample of bounded size. Equal texts count once,
+    with the label most of them have, so that copies neither prove nor disprove a word.
+    Without labelled rows every score is 0.5."""
     trigrams = language_model(docs)
-    rows = labelled.where("toxic is not null")
-    share = min(1.0, sample / max(1, rows.select(F.xxhash64("text")).distinct().count()))
-    rows = stored(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-                  .groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic")), "toxicity-sample")
+    rows = stored(labelled.where("toxic is not null").groupBy("text").agg(
+        (F.avg("toxic") >= 0.5).cast("int").alias("toxic")), "toxicity-sample")
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         read, seen = Reader(trigrams), Counter()
@@ -270,10 +278,10 @@ def train(docs: DataFrame, labelled: DataFrame, sample: int = 20_000) -> Model:
     return Model(trigrams, words, *_fit(seen["x"].to_numpy(), seen["y"].to_numpy()))
 
 
-def with_toxicity(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
-    """Adds the probability that ``text`` is toxic. Null and empty texts get that of a
-    text without toxic words. A column of that name is replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by train()
+def toxicity_of(spark: SparkSession, model: Model, column: str = "text") -> Column:
+    """The probability that a text is toxic. Null and empty texts get that of a text
+    without toxic words."""
+    shared = spark.sparkContext.broadcast(model)  # bounded by the alphabets and train()'s sample
 
     @F.pandas_udf("double")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -281,13 +289,26 @@ def with_toxicity(docs: DataFrame, model: Model, column: str = "score") -> DataF
         for texts in batches:
             yield pd.Series([shared.value.score(t, read) for t in texts], dtype=float)
 
-    return docs.withColumn(column, run("text"))
+    return run(column)
+
+
+def with_toxicity(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
+    """Adds toxicity_of() the text. A column of that name is replaced."""
+    return docs.withColumn(column, toxicity_of(docs.sparkSession, model))
 
 
-def labelled_for_training(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents outside the held-out third."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(
-        remainder_of_id("doc_id", 3) != 1)
+def labelled_for_training(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame:
+    """Texts of ``docs`` (doc_id, text) with the label that most of their copies have in
+    ``labels`` (doc_id, toxic), outside the held-out third. Of the distinct texts a share
+    chosen by hash is taken so that about ``sample`` remain. Ids and hashes settle which;
+    only their texts are fetched."""
+    known = labels.select("doc_id", "toxic").where("toxic is not null").where(remainder_of_id("doc_id", 3) != 1)
+    hashed = stored(docs.select("doc_id", F.xxhash64("text").alias("hash")).join(known, "doc_id").groupBy("hash").agg(
+        (F.avg("toxic") >= 0.5).cast("int").alias("toxic")), "labelled-hashes")
+    share = min(1.0, sample / max(1, hashed.count()))
+    chosen = hashed.where(F.pmod("hash", F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.select("text", F.xxhash64("text").alias("hash")).join(F.broadcast(chosen), "hash").dropDuplicates(
+        ["hash"]).select("text", "toxic")
 
 
 def document_toxicity(spark: SparkSession, folder: str, least: float = 0.7) -> DataFrame:
@@ -301,5 +322,6 @@ def document_toxicity(spark: SparkSession, folder: str, least: float = 0.7) -> D
 
 def keep_clean(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFrame:
     """``docs`` without the documents scored ``least`` or higher. All columns stay."""
-    model = train(docs.select("text"), labelled_for_training(docs, labels))
-    return with_toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < least).drop("_toxicity")
+    texts = docs.select("doc_id", "text")
+    model = train(texts, labelled_for_training(texts, labels))
+    return docs.where(toxicity_of(docs.sparkSession, model) < least)
