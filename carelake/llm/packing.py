@@ -33,9 +33,9 @@ from carelake.llm.common import read_table, stored, text_of
 CAPACITY, END = 1024, 2
 #: Bytes of ids that a task holds before it hands them on.
 HELD = 4_000_000
-#: Rows (one per task and length) up to which the table of ranks goes to all tasks, some 50 MB.
-#: A larger one is joined by a shuffle.
-SMALL = 2_000_000
+#: Writing tasks up to which the table of ranks goes to all tasks: 8 KB for each, 64 MB in
+#: all. A larger one is joined by a shuffle.
+SMALL = 8_000
 #: How the vocabulary splits text before merging bytes, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
@@ -143,9 +143,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     counts = {r["length"]: r["n"] for r in earlier.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # a row per length
     moves = spark.createDataFrame(best_fit(counts, capacity),
                                   "length long, _first long, _last long, _sequence long, _each long, _offset long")
-    small = earlier.count() <= SMALL
-    placed = (pieces.join(F.broadcast(earlier.drop("n")) if small else earlier.drop("n"), ["task", "length"])
-              .withColumn("rank", F.col("number") + F.col("before"))
+
+    def by_length(group: pd.DataFrame) -> pd.DataFrame:
+        ranks = np.zeros(capacity + 1, np.int64)
+        ranks[group["length"]] = group["before"]
+        return pd.DataFrame({"task": group["task"][:1], "before": [ranks]})
+
+    firsts = stored(earlier.groupBy("task").applyInPandas(by_length, "task int, before array<long>"), "first-ranks")
+    small = firsts.count() <= SMALL
+    placed = (pieces.join(F.broadcast(firsts) if small else firsts, "task")
+              .withColumn("rank", F.col("number") + F.col("before")[F.col("length").cast("int")])
               .join(F.broadcast(moves), "length").where("rank >= _first and rank < _last"))
     return placed.select(
         "doc_id", "piece", "start", "length", "ids",
