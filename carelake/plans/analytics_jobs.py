@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import analytics as A
+from carelake.operators import sweeps
 from carelake.operators.current import appointment_fact
 from carelake.plans.versions import work_dir
 from carelake.sources.tables import ClinicData
@@ -84,3 +85,13 @@ def age_band_diagnosis_mix(spark: SparkSession, root: str) -> DataFrame:
 def medications_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     d = ClinicData(spark, root)
     return A.medications_by_diagnosis(d.prescriptions, d.cases)
+
+
+def monthly_completion_triangle(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    d = ClinicData(spark, root)
+    return sweeps.monthly_completion_triangle(d.feed, d.statuses, months)
+
+
+def peak_concurrent_prescriptions(spark: SparkSession, root: str) -> DataFrame:
+    d = ClinicData(spark, root)
+    return sweeps.peak_concurrent_prescriptions(d.prescriptions, d.current)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import repairs as M
+from carelake.operators import scheduling
 from carelake.session import stored
 from carelake.sources.tables import ClinicData
 
@@ -50,3 +51,7 @@ def repair_audit_trail(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_case_ids(spark: SparkSession, root: str, seed: int = 1, step: int = 1) -> DataFrame:
     return M.assign_case_ids(ClinicData(spark, root).cases, seed, step)
+
+
+def shift_weekends_to_free_slot(spark: SparkSession, root: str, max_days: int = 14) -> DataFrame:
+    return scheduling.shift_weekends_to_free_slot(ClinicData(spark, root).settled().current, max_days)

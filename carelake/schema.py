@@ -42,6 +42,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# The appointment feed and the deliveries that follow it, in order, all with the feed's columns.
+DELIVERIES: tuple[str, ...] = (
+    "appointments", "appointments_delivery_2", "appointments_delivery_3", "appointments_delivery_4")
+
 # Current appointments: one row per appointment, time parsed to seconds.
 CURRENT_APPOINTMENT_COLUMNS: tuple[str, ...] = (
     "appointment_id", "patient_id", "doctor_id", "appointment_date",

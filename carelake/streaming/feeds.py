@@ -26,11 +26,11 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None],
-                checkpoint: str, once: bool = True):
+                checkpoint: str, once: bool = True, mode: str = "append"):
     """Run ``handle(batch, epoch_id)`` on every micro-batch. With ``once``
     the query processes what is available and stops; otherwise it keeps
     running and the caller owns the returned query."""
-    w = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    w = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
     if once:
         q = w.trigger(availableNow=True).start()
         q.awaitTermination()

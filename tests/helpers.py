@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import duckdb
 
-TABLES = ["clinics", "staff", "patients", "statuses", "appointments", "diagnosis_types",
-          "cases", "prescriptions"]
+from carelake.schema import DELIVERIES, TABLE_NAMES
+
+TABLES = [*TABLE_NAMES, *DELIVERIES[1:]]
 
 
 def _norm(v):
