@@ -51,6 +51,11 @@ class CurrentTable(VersionedTable):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def buckets_since(self, version: int) -> list[int]:
+        """Buckets that a version after ``version`` wrote."""
+        log = self.commits().where(F.col("version") > version)
+        return sorted(r[0] for r in log.select(F.explode("buckets")).distinct().collect())
+
     def merge(self, batch: DataFrame, latest: int | None, tag: str) -> int:
         """Commit ``batch`` (raw feed rows) on top of version ``latest``."""
         touched = sorted(r[0] for r in batch.select(bucket()).distinct().collect())

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,7 @@ from carelake.operators.current import (
     doctor_clinics,
     parse_feed_times,
 )
-from carelake.plans.merge import current_table, merge_batch
+from carelake.plans.merge import CurrentTable, current_table, merge_batch
 from carelake.plans.versions import VersionedTable, batch_rows, feed_batches, work_dir
 from carelake.schema import CURRENT_APPOINTMENT_COLUMNS, CURRENT_SCHEMA, RAW_SCHEMAS, TABLE_NAMES
 from carelake.sources.tables import ClinicData, check_files, read_raw
@@ -154,56 +154,77 @@ def monthly_active_counts(current: DataFrame, statuses: DataFrame, staff: DataFr
             .agg(F.sum("n").alias("active_appointments")))
 
 
-def touched_months(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Months a batch can change: those of the batch's rows and those of the
-    stored versions of the appointments it restates."""
-    ids = batch.select("appointment_id").distinct()
-    old = current.join(ids, "appointment_id", "left_semi").select("appointment_date")
-    return (old.unionByName(batch.select("appointment_date"))
-            .select(month_start("appointment_date").alias("month_start"))
-            .filter(F.col("month_start").isNotNull()).distinct())
-
-
-def refresh_months(result: DataFrame, current: DataFrame, months: DataFrame,
-                   statuses: DataFrame, staff: DataFrame, clinics: DataFrame) -> DataFrame:
-    """``result`` with the given months recomputed from ``current``; other
-    months are carried over unchanged and never recomputed."""
-    keep = result.join(months, "month_start", "left_anti")
-    in_months = current.join(months.withColumnRenamed("month_start", "_m"),
-                             month_start("appointment_date") == F.col("_m"), "left_semi")
-    fresh = monthly_active_counts(in_months, statuses, staff, clinics)
-    return keep.unionByName(fresh.select(*MONTHLY_SCHEMA.fieldNames()))
+class MonthlyCounts(VersionedTable):
+    """Monthly counts, of which a version holds only the months it recomputed. Its tag
+    names the version of the current table that the counts reflect since then."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, T.StructType(MONTHLY_SCHEMA.fields + [T.StructField("version", T.LongType())]))
+
+    def reflected(self) -> int:
+        log = self.commits()
+        return 0 if log is None else int(log.agg(F.max_by("tag", "version")).first()[0].split(":")[1])
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """Each month as the last version that recomputed it, up to ``version``, left it."""
+        log = self.commits()
+        if log is not None and version is not None:
+            log = log.where(F.col("version") <= version)
+        last = [] if log is None else log.select("version", F.explode("buckets").alias("month")).groupBy("month").agg(
+            F.max("version")).collect()  # a row per month
+        if not last:
+            return self.spark.createDataFrame([], MONTHLY_SCHEMA)
+        paths = [self.path(v) for v in sorted({v for _, v in last})]
+        latest = self.spark.createDataFrame(list(map(tuple, last)), "month int, version long")
+        rows = self.spark.read.schema(self.schema).parquet(*paths).withColumn("month", month_number("month_start"))
+        return rows.join(F.broadcast(latest), ["month", "version"]).select(*MONTHLY_SCHEMA.fieldNames())
+
+
+def month_number(day: str) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def changed_months(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Months in which an appointment lies or lay whose version differs between two states
+    of the current table."""
+    was = old.select("appointment_id", F.col("loaded_at").alias("was"), F.col("appointment_date").alias("old_date"))
+    changed = was.join(new.select("appointment_id", "loaded_at", "appointment_date"), "appointment_id", "full_outer").where(
+        "NOT (was <=> loaded_at)")
+    return (changed.select(F.explode(F.array("old_date", "appointment_date")).alias("day")).where("day IS NOT NULL")
+            .select(month_number("day").alias("month")).distinct())
+
+
+def refresh_months(result: MonthlyCounts, cur: CurrentTable, version: int, d: ClinicData) -> None:
+    """Recompute the months in which ``version`` of the current table differs from the one
+    that ``result`` reflects. Other months keep their files."""
+    before = result.reflected()
+    if before == version:
+        return
+    buckets = cur.buckets_since(before)
+    old = cur.read(before, buckets) if before else d.spark.createDataFrame([], CURRENT_SCHEMA)
+    months = sorted(r["month"] for r in changed_months(old, cur.read(version, buckets)).collect())  # a row per month
+    rows = cur.read(version).where(month_number("appointment_date").isin(months))
+    number = (result.latest() or 0) + 1
+    result.write(monthly_active_counts(rows, d.statuses, d.staff, d.clinics).withColumn("version", F.lit(number).cast("long")), number)
+    result.commit(number, f"current:{version}", months)
 
 
 def incremental_month_refresh(spark: SparkSession, root: str, out: str | None = None,
                               unit: str = "year") -> DataFrame:
-    """Apply the feed batch by batch; after each batch, recompute only the
-    months it touched and publish the monthly counts as a new version."""
+    """Apply the feed batch by batch, and after each one recompute the months it changed.
+    What changed is read from the current table itself, so that a run that stopped after
+    a merge is made up for by the next, whatever was delivered in between."""
     out = (out or work_dir(spark, "monthly_active")).rstrip("/")
     d = ClinicData(spark, root)
-    cur = current_table(spark, f"{out}/current")
-    res = VersionedTable(spark, f"{out}/monthly", MONTHLY_SCHEMA)
-    done, cur_done = res.tags(), cur.tags()
-    cur_v, res_v = cur.latest(), res.latest()
+    cur, result = current_table(spark, f"{out}/current"), MonthlyCounts(spark, f"{out}/monthly")
+    done, latest = cur.tags(), cur.latest()
+    if latest:
+        refresh_months(result, cur, latest, d)
     for start, tag in feed_batches(d.feed, unit):
-        if tag in done:
-            continue
-        batch = batch_rows(d.feed, start, unit)
-        # The touched months are kept before the current table takes in the
-        # batch, so that the old versions' months are still known on resume.
-        mpath = f"{out}/_touched/{tag.replace(':', '_')}"
-        if tag not in cur_done:
-            before = cur.read(cur_v) if cur_v else cur.read_or_empty()
-            touched_months(before, batch).write.mode("overwrite").parquet(mpath)
-            cur_v = merge_batch(cur, batch, tag, cur_v, cur_done)
-        months = spark.read.parquet(mpath)
-        previous = res.read(res_v) if res_v else res.read_or_empty()
-        res_v = (res_v or 0) + 1
-        res.write(refresh_months(previous, cur.read(cur_v), months,
-                                 d.statuses, d.staff, d.clinics), res_v)
-        res.commit(res_v, tag)
-        done.add(tag)
-    return res.read(res_v) if res_v else res.read_or_empty()
+        if tag not in done:
+            latest = merge_batch(cur, batch_rows(d.feed, start, unit), tag, latest, done)
+            refresh_months(result, cur, latest, d)
+    return result.read()
 
 
 INCREMENTAL_MONTH_REFRESH_SQL = BASE_CTES + """

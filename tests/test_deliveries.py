@@ -43,6 +43,36 @@ def test_merge_and_monthly_refresh_equal_a_full_run(spark, deliveries):
             d.current, d.statuses, d.staff, d.clinics).select(*found.columns))
 
 
+@pytest.mark.parametrize("stop_in", ["write", "commit"])
+def test_monthly_refresh_after_a_stop_and_a_further_delivery(spark, deliveries, monkeypatch, stop_in):
+    """The merge is done, its months are not, and then the batch grows."""
+    out = tempfile.mkdtemp()
+    tables_jobs.incremental_month_refresh(spark, deliveries[0], out)
+    with monkeypatch.context() as m:
+        m.setattr(tables_jobs.MonthlyCounts, stop_in, lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            tables_jobs.incremental_month_refresh(spark, deliveries[1], out)
+    found = tables_jobs.incremental_month_refresh(spark, deliveries[2], out)
+    assert rows(found) == rows(tables_jobs.incremental_month_refresh(spark, deliveries[2]))
+
+
+def test_monthly_refresh_keeps_the_files_of_other_months(spark, small_root):
+    """One booking moves from its month to a later one, of which only it is there."""
+    out = tempfile.mkdtemp()
+    was = tables_jobs.incremental_month_refresh(spark, small_root, out)
+    result, table, d = tables_jobs.MonthlyCounts(spark, f"{out}/monthly"), current_table(spark, f"{out}/current"), ClinicData(spark, small_root)
+    one = d.feed.where("appointment_date IS NOT NULL").orderBy("appointment_id").limit(1).withColumn(
+        "loaded_at", F.lit("2030-01-01").cast("timestamp_ntz"))
+    month = one.select(F.expr("year(appointment_date) * 100 + month(appointment_date)")).first()[0]
+    version = merge_batch(table, one.withColumn("appointment_date", F.lit("2031-05-05").cast("date")), "one booking")
+    files = set(was.inputFiles())
+    tables_jobs.refresh_months(result, table, version, d)
+    assert result.commits().orderBy(F.desc("version")).first()["buckets"] == [month, 203105]
+    assert files & set(result.read().inputFiles())
+    assert rows(result.read()) == rows(tables_jobs.monthly_active_counts(table.read(), d.statuses, d.staff, d.clinics)
+                                       .select(*result.read().columns))
+
+
 def test_second_night_publishes_new_rows_and_a_stopped_one_resumes(spark, deliveries):
     out = tempfile.mkdtemp()
     nightly.nightly_clinic_run(spark, deliveries[0], out)
