@@ -7,13 +7,15 @@ tables are counted over all labelled training documents.
 
 from __future__ import annotations
 
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import regex
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.common import read_table, remainder_of_id, stored
@@ -22,6 +24,20 @@ from carelake.llm.words import LETTERS, count_in_tasks
 LONGEST = 4
 
 
+#: Marks, and number signs like a half or a raised two, which the plain pattern takes for letters.
+UNUSUAL = frozenset(c for c in map(chr, range(0x20000)) if unicodedata.category(c) in {"Mn", "Mc", "Me", "No", "Nl"})
+#: Letters with the marks that belong to them, as Hindi vowels and decomposed accents do.
+MARKED = regex.compile(r"(?:\p{L}\p{M}*)+")
+#: How many places of the corpus as a whole count as seen in each language, so that what a
+#: rare language lacks is not held against it as firmly as against a common one.
+SHARED = 100
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text: letters in a row, with their marks."""
+    return (LETTERS if text.isascii() or UNUSUAL.isdisjoint(set(text)) else MARKED).findall(text)
+
+
 def _parts(lang: str, words: Counter) -> Iterator[tuple]:
     longest: Counter = Counter()
     for w, n in words.items():
@@ -58,8 +74,8 @@ class Model:
             counts[table[part], lang] = n
         kinds = np.array(sizes)
         total = np.array([[totals.get((lang, k), 0) for lang in self.langs] for k in range(LONGEST + 1)], float)
-        known = np.bincount(kinds, minlength=LONGEST + 1)
-        self.rows = np.log((counts + 0.5) / (total + 0.5 * known[:, None] + 1)[kinds]).astype(np.float32)
+        everywhere = (counts.sum(axis=1) + 0.5) / (total.sum(axis=1) + 1)[kinds]
+        self.rows = np.log((counts + SHARED * everywhere[:, None]) / (total + SHARED)[kinds]).astype(np.float32)
         self.rows[0] = 0
 
     def _row(self, word: str) -> list[int]:
@@ -97,7 +113,7 @@ class Scorer:
         self.seen.update(zip(words, range(len(self.seen), end)))
 
     def __call__(self, text: str | None) -> tuple[str, float]:
-        words = LETTERS.findall((text or "").lower())
+        words = words_of((text or "").lower())
         total, n = np.zeros(len(self.model.langs)), len(words) if self.model.langs else 0
         for start in range(0, n, self.most):
             if len(self.seen) > self.most:
@@ -113,16 +129,18 @@ class Scorer:
         return self.model.langs[best], float(p[best] / p.sum())
 
 
-def train(docs: DataFrame, most_words: int = 60_000, most_grams: int = 60_000) -> Model:
-    """A model of ``docs`` (text, lang), counted over all of them. Only the commonest
-    words and n-grams are kept, which bounds the size of what each task loads; rarer
+def train(docs: DataFrame, most_words: int = 60_000, most_grams: int = 60_000, least: int = 2_000) -> Model:
+    """A model of ``docs`` (text, lang), counted over all of them. The commonest words and
+    n-grams of each language are kept, an equal share of ``most_words`` and ``most_grams``
+    for each but never fewer than ``least``. This bounds what each task loads; rarer
     words are left to the back-off."""
     counts = stored(count_in_tasks(docs.where("lang is not null and text is not null"), "lang", "text",
-                                   "lang string, size int, part string", _parts), "language-counts")
+                                   "lang string, size int, part string", _parts, words_of), "language-counts")
     totals = {(r["lang"], r["size"]): r["n"] for r in counts.groupBy("lang", "size").agg(F.sum("n").alias("n")).collect()}
-    order = [F.desc("n"), "part", "lang"]
-    kept = [counts.where(which).orderBy(*order).limit(most).select("lang", "size", "part", "n").toArrow()
-            for which, most in (("size = 0", most_words), ("size > 0", most_grams))]
+    languages = len({lang for lang, _ in totals}) or 1
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "size", "part"))
+    kept = [counts.where(which).withColumn("rank", rank).where(F.col("rank") <= max(least, most // languages))
+            .select("lang", "size", "part", "n").toArrow() for which, most in (("size = 0", most_words), ("size > 0", most_grams))]
     return Model(chain.from_iterable(zip(*(c.to_pylist() for c in t.columns)) for t in kept), totals)
 
 

@@ -33,6 +33,7 @@ BLOCKS = frozenset("""address article aside blockquote body button caption cente
 SILENT = frozenset("script style noscript template textarea iframe object svg title head".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ENDS_PARAGRAPH = BLOCKS - {"button", "label", "option", "select"}
+IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 #: What semantic tags and common class names say about the text inside.
 MAIN = frozenset("article main".split())
 OTHER = frozenset("""nav aside footer header form ad ads advert banner sidebar menu comment comments cookie notice
@@ -77,13 +78,12 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in EMPTY:
             return
-        if tag == "body" or tag in ENDS_PARAGRAPH:
-            # A paragraph or the head ends where the next block starts, closed or not.
-            ending = "head" if tag == "body" else "p"
-            if any(t == ending for t, _ in self.stack):
-                while self._last() != ending:
-                    self._pop()
-                self._pop()
+        # The head ends at the first tag that can't stand in it, and a paragraph where the
+        # next block starts, closed or not.
+        if tag == "body" or self.stack and self._last() == "head" and tag not in IN_HEAD:
+            self._end("head")
+        elif tag in ENDS_PARAGRAPH:
+            self._end("p")
         names = [tag] if tag in BLOCKS else []
         names += [n for k, v in attrs if k in ("class", "id", "role") and v for n in re.findall("[a-z]+", v.lower())]
         self.stack.append((tag, tuple(names)))
@@ -96,6 +96,10 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
+        self._end(tag)
+
+    def _end(self, tag: str) -> None:
+        """Closes the innermost ``tag``, if there is one, with all that is open in it."""
         if any(t == tag for t, _ in self.stack):
             while self._last() != tag:
                 self._pop()
@@ -126,7 +130,7 @@ def features(page: list[Block]) -> np.ndarray:
     x = np.zeros((len(page), INPUTS), np.float32)
     for i, b in enumerate(page):
         x[i, [_slot(n, PATHS) for n in b.path]] = 1
-        words = b.text.lower().split(" ", 60)[:60]  # what a block is about shows early; its text stays whole
+        words = b.text.lower().split(" ")
         np.add.at(x[i], [PATHS + _slot(w, WORDS) for w in words], 1 / len(words))
         x[i, -3:] = np.log1p(len(b.text)) / 5, min(1.0, b.linked / len(b.text)), b.text[-1] in ".!?"
     return x

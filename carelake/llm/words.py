@@ -18,8 +18,9 @@ HELD = 300_000
 
 
 def count_in_tasks(df: DataFrame, group: str, text: str, keys: str,
-                   expand: Callable[[str, Counter], Iterator[tuple]]) -> DataFrame:
-    """Counts over the lower-case words of column ``text``, by column ``group``.
+                   expand: Callable[[str, Counter], Iterator[tuple]], words_of: Callable[[str], list[str]] = LETTERS.findall) -> DataFrame:
+    """Counts over the lower-case words of column ``text``, by column ``group``. Words are
+    what ``words_of`` finds in a text.
 
     ``expand(group, words)`` turns a task's word counts into rows (*keys, n), and
     ``keys`` declares the key columns. Returns one row per distinct key."""
@@ -39,7 +40,7 @@ def count_in_tasks(df: DataFrame, group: str, text: str, keys: str,
         for batch in batches:
             for g, t in zip(batch[group], batch[text]):
                 if t:
-                    held.setdefault(g, Counter()).update(LETTERS.findall(t.lower()))
+                    held.setdefault(g, Counter()).update(words_of(t.lower()))
                     if sum(map(len, held.values())) > HELD:
                         yield from out()
         yield from out()
