@@ -2,32 +2,38 @@
 
 A known word scores its log frequency in each language. An unknown word is read as
 its character n-grams, the longest that are known, down to single letters. Both
-tables are counted over all labelled training documents.
+tables are counted over all labelled training documents, and every count is used.
+
+Tasks hold the commonest words and score them on the spot. What they don't hold is
+looked up in the full tables by joins, so that the number held changes no result.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.common import read_table, remainder_of_id, stored
-from carelake.llm.words import LETTERS, count_in_tasks
+from carelake.llm.words import count_in_tasks
 
 LONGEST = 4
 
 
 #: Marks, and number signs like a half or a raised two, which the plain pattern takes for letters.
 UNUSUAL = frozenset(c for c in map(chr, range(0x20000)) if unicodedata.category(c) in {"Mn", "Mc", "Me", "No", "Nl"})
+#: A longer run of letters is read as several words of this length.
+LONGEST_WORD = 64
+PLAIN = regex.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
 #: Letters with the marks that belong to them, as Hindi vowels and decomposed accents do.
-MARKED = regex.compile(r"(?:\p{L}\p{M}*)+")
+MARKED = regex.compile(rf"(?:\p{{L}}\p{{M}}*){{1,{LONGEST_WORD}}}")
 #: How many places of the corpus as a whole count as seen in each language, so that what a
 #: rare language lacks is not held against it as firmly as against a common one.
 SHARED = 100
@@ -35,7 +41,7 @@ SHARED = 100
 
 def words_of(text: str) -> list[str]:
     """The words of a text: letters in a row, with their marks."""
-    return (LETTERS if text.isascii() or UNUSUAL.isdisjoint(set(text)) else MARKED).findall(text)
+    return (PLAIN if text.isascii() or UNUSUAL.isdisjoint(set(text)) else MARKED).findall(text)
 
 
 def _parts(lang: str, words: Counter) -> Iterator[tuple]:
@@ -55,108 +61,101 @@ def _parts(lang: str, words: Counter) -> Iterator[tuple]:
             yield lang, len(g), g, n
 
 
-class Model:
-    """Log frequencies by language, a row for each known word and n-gram."""
-
-    def __init__(self, parts: Iterable[tuple[str, int, str, int]], totals: dict[tuple[str, int], int]):
-        self.langs = sorted({lang for lang, _ in totals})
-        self.words: dict[str, int] = {}
-        self.grams: dict[str, int] = {}
-        cells = [((self.grams if size else self.words), part, size, self.langs.index(lang), n)
-                 for lang, size, part, n in parts]
-        sizes = [0]  # row 0 says nothing: it is for words without any known part
-        for table, part, size, _, _ in cells:
-            if part not in table:
-                table[part] = len(sizes)
-                sizes.append(size)
-        counts = np.zeros((len(sizes), len(self.langs)))
-        for table, part, _, lang, n in cells:
-            counts[table[part], lang] = n
-        kinds = np.array(sizes)
-        total = np.array([[totals.get((lang, k), 0) for lang in self.langs] for k in range(LONGEST + 1)], float)
-        everywhere = (counts.sum(axis=1) + 0.5) / (total.sum(axis=1) + 1)[kinds]
-        self.rows = np.log((counts + SHARED * everywhere[:, None]) / (total + SHARED)[kinds]).astype(np.float32)
-        self.rows[0] = 0
-
-    def _row(self, word: str) -> list[int]:
-        if (known := self.words.get(word)) is not None:
-            return [known]
-        word = f"<{word}>"
-        for n in range(LONGEST, 0, -1):
-            found = [i for j in range(len(word) - n + 1) if (i := self.grams.get(word[j:j + n])) is not None]
-            if found:
-                return found
-        return [0]
-
-    def score(self, words: list[str]) -> np.ndarray:
-        """Log frequency of each word in each language: its own, or the mean of the
-        longest n-grams of it that are known."""
-        found = [self._row(w) for w in words]
-        sizes = np.array([len(f) for f in found])
-        sums = np.add.reduceat(self.rows[list(chain.from_iterable(found))], np.cumsum(sizes) - sizes, axis=0)
-        return sums / sizes[:, None]
-
-
-class Scorer:
-    """Scores texts, remembering the words it has met."""
-
-    def __init__(self, model: Model, most: int = 200_000):
-        self.model, self.most = model, most
-        self.seen: dict[str, int] = {}
-        self.rows = np.zeros((1024, len(model.langs)), np.float32)
-
-    def _learn(self, words: list[str]) -> None:
-        end = len(self.seen) + len(words)
-        while end > len(self.rows):
-            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        self.rows[len(self.seen):end] = self.model.score(words)
-        self.seen.update(zip(words, range(len(self.seen), end)))
-
-    def __call__(self, text: str | None) -> tuple[str, float]:
-        words = words_of((text or "").lower())
-        total, n = np.zeros(len(self.model.langs)), len(words) if self.model.langs else 0
-        for start in range(0, n, self.most):
-            if len(self.seen) > self.most:
-                self.seen.clear()
-            part = words[start:start + self.most]
-            if new := list(set(part).difference(self.seen)):
-                self._learn(new)
-            total += self.rows[[self.seen[w] for w in part]].sum(axis=0, dtype=np.float64)
-        if not n:
-            return "und", 0.0
-        p = np.exp(total - total.max())
-        best = int(p.argmax())
-        return self.model.langs[best], float(p[best] / p.sum())
-
-
-def train(docs: DataFrame, most_words: int = 60_000, most_grams: int = 60_000, least: int = 2_000) -> Model:
-    """A model of ``docs`` (text, lang), counted over all of them. The commonest words and
-    n-grams of each language are kept, an equal share of ``most_words`` and ``most_grams``
-    for each but never fewer than ``least``. This bounds what each task loads; rarer
-    words are left to the back-off."""
+class Model(NamedTuple):
+    """``parts`` holds every known word (size 0) and n-gram with its log frequency in each
+    of ``langs``; ``words`` and ``rows`` are those of the commonest words."""
+    langs: list[str]
+    parts: DataFrame
+    words: dict[str, int]
+    rows: np.ndarray
+
+
+def _log_frequencies(langs: list[str], totals: dict[tuple[str, int], int]) -> Column:
+    """From the columns ``n0``, ``n1``, ... of a part's counts in each language."""
+    def by_size(of: list[int]) -> Column:
+        return F.element_at(F.array(*[F.lit(float(x)) for x in of]), F.col("size") + 1)
+
+    sizes = range(LONGEST + 1)
+    everywhere = (sum(F.col(f"n{i}") for i in range(len(langs))) + 0.5) / (
+        by_size([sum(totals.get((lang, k), 0) for lang in langs) for k in sizes]) + 1)
+    return F.array(*[F.log((F.col(f"n{i}") + SHARED * everywhere) / (by_size([totals.get((lang, k), 0) for k in sizes]) + SHARED))
+                     for i, lang in enumerate(langs)])
+
+
+def train(docs: DataFrame, held: int = 60_000) -> Model:
+    """A model of ``docs`` (text, lang), counted over all of them. ``held`` is how many words
+    tasks hold in memory; it bounds what is broadcast and has no bearing on results."""
     counts = stored(count_in_tasks(docs.where("lang is not null and text is not null"), "lang", "text",
                                    "lang string, size int, part string", _parts, words_of), "language-counts")
     totals = {(r["lang"], r["size"]): r["n"] for r in counts.groupBy("lang", "size").agg(F.sum("n").alias("n")).collect()}
-    languages = len({lang for lang, _ in totals}) or 1
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "size", "part"))
-    kept = [counts.where(which).withColumn("rank", rank).where(F.col("rank") <= max(least, most // languages))
-            .select("lang", "size", "part", "n").toArrow() for which, most in (("size = 0", most_words), ("size > 0", most_grams))]
-    return Model(chain.from_iterable(zip(*(c.to_pylist() for c in t.columns)) for t in kept), totals)
+    langs = sorted({lang for lang, _ in totals})
+    if not langs:
+        return Model([], counts, {}, np.zeros((0, 0)))
+    by_lang = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(langs)]
+    scored = counts.groupBy("size", "part").agg(*by_lang).select("size", "part", _log_frequencies(langs, totals).alias("scores"))
+    parts = stored(scored, "language-parts")
+    common = parts.where("size = 0").orderBy(F.array_max("scores").desc(), "part").limit(held).toPandas()
+    return Model(langs, parts, {w: i for i, w in enumerate(common["part"])},
+                 np.array(common["scores"].tolist()).reshape(len(common), len(langs)))
+
+
+def _look_up(words: DataFrame, model: Model) -> DataFrame:
+    """``words`` (part) with their scores: their own if the word is known, else the mean
+    of the longest n-grams of it that are. Words without any known part are left out."""
+    known = model.parts.where("size = 0").select("part", "scores")
+    found = stored(words.distinct().join(known, "part", "left"), "language-words")
+    padded = F.concat(F.lit("<"), "part", F.lit(">"))
+
+    def grams_of(size: int) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(padded) - (size - 1)))
+        return F.transform(places, lambda i: F.substring(padded, i, F.lit(size)))
+
+    grams = F.flatten(F.array(*[grams_of(size) for size in range(1, LONGEST + 1)]))
+    pieces = found.where("scores is null").select(F.col("part").alias("word"), F.explode(grams).alias("part"))
+    means = [F.avg(F.col("scores")[i]).alias(f"s{i}") for i in range(len(model.langs))]
+    read = (pieces.join(model.parts.where("size > 0"), "part").groupBy("word", "size").agg(*means)
+            .groupBy("word").agg(F.max_by(F.array(*[f"s{i}" for i in range(len(model.langs))]), "size").alias("scores")))
+    return found.where("scores is not null").unionByName(read.withColumnRenamed("word", "part"))
 
 
 def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Adds ``lang_pred`` and ``score``, its probability. A text that is null or has no
-    letter is ``und`` with score 0; so is every text if nothing was learned."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by train()
-
-    @F.pandas_udf("lang_pred string, score double")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        score = Scorer(shared.value)
+    """The columns of ``docs`` but the text, with ``lang_pred`` and ``score``, its
+    probability. A text that is null or has no letter is ``und`` with score 0; so is every
+    text if nothing was learned. Columns of these two names are replaced."""
+    keep = [c for c in docs.columns if c not in (text, "lang_pred", "score")]
+    if not model.langs:
+        return docs.select(*keep, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.rows))  # bounded by train()
+
+    @F.pandas_udf("letters boolean, sums array<double>, others array<string>, times array<long>")
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        held, rows = shared.value
         for texts in batches:
-            yield pd.DataFrame([score(t) for t in texts], columns=["lang_pred", "score"])
-
-    return docs.withColumn("_language", run(text)).select(
-        *[F.col(c) for c in docs.columns if c not in ("lang_pred", "score")], "_language.*")
+            out = []
+            for t in texts:
+                words = Counter(words_of((t or "").lower()))
+                at = {held[w]: n for w, n in words.items() if w in held}
+                others = {w: n for w, n in words.items() if w not in held}
+                sums = np.fromiter(at.values(), float, len(at)) @ rows[list(at)] if at else np.zeros(rows.shape[1])
+                out.append((bool(words), sums, list(others), list(others.values())))
+            yield pd.DataFrame(out, columns=["letters", "sums", "others", "times"])
+
+    # Stored, as the ids of the rows must stay the same for both uses. The columns of docs
+    # go by their place meanwhile, so that their names can't clash.
+    places = [F.col(c).alias(f"doc{i}") for i, c in enumerate(keep)]
+    texts = stored(docs.select(*places, read(text).alias("read"))
+                   .select(F.monotonically_increasing_id().alias("row"), *[f"doc{i}" for i in range(len(keep))], "read.*"), "language-texts")
+    rare = texts.select("row", F.inline(F.arrays_zip(F.col("others").alias("part"), F.col("times").alias("n"))))
+    languages = range(len(model.langs))
+    more = (rare.join(_look_up(rare.select("part"), model), "part").groupBy("row")
+            .agg(*[F.sum(F.col("n") * F.col("scores")[i]).alias(f"m{i}") for i in languages]))
+    total = F.array(*[F.col("sums")[i] + F.coalesce(f"m{i}", F.lit(0.0)) for i in languages])
+    best = F.array_max("total")
+    share = 1 / F.aggregate("total", F.lit(0.0), lambda a, x: a + F.exp(x - best))
+    names = F.array(*[F.lit(lang) for lang in model.langs])
+    return (texts.join(more, "row", "left").withColumn("total", total)
+            .select(*[F.col(f"doc{i}").alias(c) for i, c in enumerate(keep)], F.when(F.col("letters"), F.element_at(names, F.array_position("total", best).cast("int")))
+                    .otherwise("und").alias("lang_pred"), F.when(F.col("letters"), share).otherwise(0.0).alias("score")))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,4 +164,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", "doc_id", "text", "lang").withColumn(
         "held_out", remainder_of_id("doc_id", 5) == 0)
     model = train(docs.where("not held_out"))
-    return predict(docs.select("doc_id", "held_out", "text"), model).drop("text")
+    return predict(docs.select("doc_id", "held_out", "text"), model)

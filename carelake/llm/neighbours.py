@@ -97,14 +97,19 @@ class Forest:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows whose vector has a direction: not null, not zero, all components finite, and
-    as many of them as most vectors have."""
+    """Rows whose vector has a direction: not null, not zero and all components finite."""
     x = F.transform("embedding", lambda v: v.cast("double"))
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    rows = vectors.where("vec_id is not null").where(F.size("embedding") > 0).where(finite).where(
+    return vectors.where("vec_id is not null").where(F.size("embedding") > 0).where(finite).where(
         F.exists("embedding", lambda v: v != 0)).select(F.col("vec_id").cast("long"), x.alias("embedding"))
+
+
+def of_usual_length(rows: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both without vectors of another length than most of ``rows`` have: products with
+    those are not defined."""
     usual = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("embedding") == (usual["n"] if usual else 0))
+    same = F.size("embedding") == (usual["n"] if usual else 0)
+    return rows.where(same), queries.where(same)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.97) -> DataFrame:
@@ -114,7 +119,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     Returns query_id, rank from 1, vec_id and score; equal scores are ranked by vec_id.
     ``recall`` is the chance aimed at for finding each neighbour. A row with the
     query's own id is no neighbour. Repeated rows are searched and found once."""
-    rows, asked = stored(usable(vectors).dropDuplicates(["vec_id"]), "vectors"), usable(queries).dropDuplicates(["vec_id"])
+    rows, asked = of_usual_length(usable(vectors), usable(queries))
+    rows, asked = stored(rows.dropDuplicates(["vec_id"]), "vectors"), asked.dropDuplicates(["vec_id"])
     shards, blocks = rows.count() // SHARD + 1, asked.count() // BLOCK + 1
     hashed = F.xxhash64("vec_id")
     index = (rows.withColumn("shard", F.pmod(hashed, F.lit(shards)))

@@ -237,11 +237,11 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def training_pages(pages: list[list[Block]], seed: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Inputs and labels from pages with a semantic article. In every second copy the
+    """Inputs and labels from pages, or stretches of them, with a semantic article. In every second copy the
     article is marked by a common class name or not at all; boilerplate is added between
     its blocks and around them."""
     rng = np.random.default_rng(seed)
-    pages = [p[:60] for p in pages if any(MAIN & set(b.path) for b in p)]
+    pages = [p for p in pages if any(MAIN & set(b.path) for b in p)]
     kinds, out = sorted(OTHER), []
     for page in pages:
         for hidden in (False, True):
@@ -263,14 +263,22 @@ def training_pages(pages: list[list[Block]], seed: int = 0) -> list[tuple[np.nda
     return out
 
 
-def train(pages: DataFrame, sample: int = 300) -> Labeller:
-    """A labeller trained on about ``sample`` of ``pages`` (page_id, html), chosen by id,
-    among those of moderate size."""
+def train(pages: DataFrame, sample: int = 300, stretch: int = 60) -> Labeller:
+    """A labeller trained on blocks of ``pages`` (page_id, html). About ``sample`` pages are
+    chosen by id and cut into stretches of at most ``stretch`` blocks; of these, up to twice
+    ``sample`` are drawn from all parts of all chosen pages, however long."""
     share = min(1.0, sample / max(1, pages.count()))
-    rows = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < int(share * 1_000_000)).where(
-        F.length("html") < 100_000).orderBy("page_id", "html").limit(2 * sample).collect()
+    chosen = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+
+    @F.pandas_udf("array<array<struct<text:string,path:array<string>,linked:long>>>")
+    def cut(html: pd.Series) -> pd.Series:
+        found = [[(b.text, list(b.path), b.linked) for b in blocks(h)] for h in html]
+        return pd.Series([[page[i:i + stretch] for i in range(0, len(page), stretch)] for page in found])
+
+    parts = chosen.select("page_id", F.posexplode(cut("html")).alias("at", "blocks"))
+    rows = parts.orderBy(F.xxhash64("page_id", "at"), "page_id", "at", F.xxhash64("blocks")).limit(2 * sample).collect()
     labeller = Labeller()
-    labeller.fit(training_pages([blocks(r["html"]) for r in rows]))
+    labeller.fit(training_pages([[Block(b["text"], tuple(b["path"]), b["linked"]) for b in r["blocks"]] for r in rows]))
     return labeller
 
 
