@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from carelake.operators import checks as V
 from carelake.operators import constraints as C
+from carelake.operators.current import latest_versions
+from carelake.operators.discovery import table_relationships
 from carelake.schema import DEFAULT_AS_OF, TABLE_NAMES
+from carelake.session import stored
 from carelake.sources.tables import ClinicData
 
 
@@ -55,3 +58,11 @@ def scan(d: ClinicData, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def data_quality_scan(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return scan(ClinicData(spark, root), as_of)
+
+
+def discover_table_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns refer to which other table's key, from the values of all tables.
+    Appointments are current, with their times as delivered."""
+    d = ClinicData(spark, root)
+    tables = {name: d.table(name) for name in TABLE_NAMES} | {"appointments": stored(latest_versions(d.feed), "latest-versions")}
+    return table_relationships(tables)
