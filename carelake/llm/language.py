@@ -12,17 +12,17 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.common import read_table, remainder_of_id, stored
-from carelake.llm.words import count_in_tasks
+from carelake.llm.words import counts_of_tasks
 
 LONGEST = 4
 
@@ -37,6 +37,8 @@ MARKED = regex.compile(rf"(?:\p{{L}}\p{{M}}*){{1,{LONGEST_WORD}}}")
 #: How many places of the corpus as a whole count as seen in each language, so that what a
 #: rare language lacks is not held against it as firmly as against a common one.
 SHARED = 100
+#: Up to this many numbers, about 64 MB, the table of n-grams is sent to all tasks; beyond, it is joined by a shuffle.
+SENT = 8_000_000
 
 
 def words_of(text: str) -> list[str]:
@@ -66,56 +68,60 @@ class Model(NamedTuple):
     of ``langs``; ``words`` and ``rows`` are those of the commonest words."""
     langs: list[str]
     parts: DataFrame
+    grams: int
     words: dict[str, int]
     rows: np.ndarray
 
 
-def _log_frequencies(langs: list[str], totals: dict[tuple[str, int], int]) -> Column:
-    """From the columns ``n0``, ``n1``, ... of a part's counts in each language."""
-    def by_size(of: list[int]) -> Column:
-        return F.element_at(F.array(*[F.lit(float(x)) for x in of]), F.col("size") + 1)
+def _log_frequencies(counts: list[str], totals: dict[int, Row]) -> Column:
+    """From the columns ``counts``, which hold a part's counts in each language, and their
+    totals over all parts of each size."""
+    def by_size(of: Callable[[Row], int]) -> Column:
+        return F.element_at(F.array(*[F.lit(float(of(totals[k]) if k in totals else 0)) for k in range(LONGEST + 1)]), F.col("size") + 1)
 
-    sizes = range(LONGEST + 1)
-    everywhere = (sum(F.col(f"n{i}") for i in range(len(langs))) + 0.5) / (
-        by_size([sum(totals.get((lang, k), 0) for lang in langs) for k in sizes]) + 1)
-    return F.array(*[F.log((F.col(f"n{i}") + SHARED * everywhere) / (by_size([totals.get((lang, k), 0) for k in sizes]) + SHARED))
-                     for i, lang in enumerate(langs)])
+    everywhere = (sum(F.col(c) for c in counts) + 0.5) / (by_size(lambda t: sum(t[c] for c in counts)) + 1)
+    return F.array(*[F.log((F.col(c) + SHARED * everywhere) / (by_size(lambda t, c=c: t[c]) + SHARED)) for c in counts])
 
 
-def train(docs: DataFrame, held: int = 60_000) -> Model:
+def train(docs: DataFrame, held: int = 200_000) -> Model:
     """A model of ``docs`` (text, lang), counted over all of them. ``held`` is how many words
     tasks hold in memory; it bounds what is broadcast and has no bearing on results."""
-    counts = stored(count_in_tasks(docs.where("lang is not null and text is not null"), "lang", "text",
-                                   "lang string, size int, part string", _parts, words_of), "language-counts")
-    totals = {(r["lang"], r["size"]): r["n"] for r in counts.groupBy("lang", "size").agg(F.sum("n").alias("n")).collect()}
-    langs = sorted({lang for lang, _ in totals})
+    labelled = docs.where("lang is not null and text is not null")
+    column = {r.lang: f"n{i}" for i, r in enumerate(labelled.select("lang").distinct().orderBy("lang").collect())}
+    if not column:
+        return Model([], docs, 0, {}, np.zeros((0, 0)))
+    by_lang = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(c) for lang, c in column.items()]
+    counts = stored(counts_of_tasks(labelled, "lang", "text", "lang string, size int, part string", _parts, words_of)
+                    .groupBy("size", "part").agg(*by_lang), "language-counts")
+    totals = {r["size"]: r for r in counts.groupBy("size").agg(F.count("*").alias("parts"), *[F.sum(c).alias(c) for c in column.values()]).collect()}
+    langs = [lang for lang in sorted(column) if 0 in totals and totals[0][column[lang]]]
     if not langs:
-        return Model([], counts, {}, np.zeros((0, 0)))
-    by_lang = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(langs)]
-    scored = counts.groupBy("size", "part").agg(*by_lang).select("size", "part", _log_frequencies(langs, totals).alias("scores"))
-    parts = stored(scored, "language-parts")
+        return Model([], docs, 0, {}, np.zeros((0, 0)))
+    parts = counts.select("size", "part", _log_frequencies([column[lang] for lang in langs], totals).alias("scores"))
     common = parts.where("size = 0").orderBy(F.array_max("scores").desc(), "part").limit(held).toPandas()
-    return Model(langs, parts, {w: i for i, w in enumerate(common["part"])},
+    return Model(langs, parts, sum(r.parts for size, r in totals.items() if size), {w: i for i, w in enumerate(common["part"])},
                  np.array(common["scores"].tolist()).reshape(len(common), len(langs)))
 
 
 def _look_up(words: DataFrame, model: Model) -> DataFrame:
-    """``words`` (part) with their scores: their own if the word is known, else the mean
-    of the longest n-grams of it that are. Words without any known part are left out."""
-    known = model.parts.where("size = 0").select("part", "scores")
-    found = stored(words.distinct().join(known, "part", "left"), "language-words")
+    """``words`` (part) with their scores ``s0``, ``s1``, ...: their own if the word is known,
+    else the mean of the longest n-grams of it that are, and null if none is."""
+    languages = range(len(model.langs))
+    known = model.parts.where("size = 0").select("part", *[F.col("scores")[i].alias(f"own{i}") for i in languages])
     padded = F.concat(F.lit("<"), "part", F.lit(">"))
 
     def grams_of(size: int) -> Column:
         places = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(padded) - (size - 1)))
         return F.transform(places, lambda i: F.substring(padded, i, F.lit(size)))
 
-    grams = F.flatten(F.array(*[grams_of(size) for size in range(1, LONGEST + 1)]))
-    pieces = found.where("scores is null").select(F.col("part").alias("word"), F.explode(grams).alias("part"))
-    means = [F.avg(F.col("scores")[i]).alias(f"s{i}") for i in range(len(model.langs))]
-    read = (pieces.join(model.parts.where("size > 0"), "part").groupBy("word", "size").agg(*means)
-            .groupBy("word").agg(F.max_by(F.array(*[f"s{i}" for i in range(len(model.langs))]), "size").alias("scores")))
-    return found.where("scores is not null").unionByName(read.withColumnRenamed("word", "part"))
+    unseen = F.when(F.col("own0").isNull(), F.flatten(F.array(*[grams_of(size) for size in range(1, LONGEST + 1)])))
+    pieces = words.distinct().join(known, "part", "left").select("*", F.explode_outer(unseen).alias("gram"))
+    grams = model.parts.where("size > 0").select(F.col("part").alias("gram"), "size", *[F.col("scores")[i].alias(f"s{i}") for i in languages])
+    if model.grams * (len(model.langs) + 4) <= SENT:
+        grams = F.broadcast(grams)
+    return (pieces.join(grams, "gram", "left").groupBy("part", "size")
+            .agg(*[F.max(f"own{i}").alias(f"own{i}") for i in languages], *[F.avg(f"s{i}").alias(f"s{i}") for i in languages])
+            .groupBy("part").agg(*[F.coalesce(F.max(f"own{i}"), F.max_by(f"s{i}", "size")).alias(f"s{i}") for i in languages]))
 
 
 def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -127,7 +133,7 @@ def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         return docs.select(*keep, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast((model.words, model.rows))  # bounded by train()
 
-    @F.pandas_udf("letters boolean, sums array<double>, others array<string>, times array<long>")
+    @F.pandas_udf("letters boolean, sums array<double>, others array<string>, times array<int>")
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         held, rows = shared.value
         for texts in batches:
@@ -148,7 +154,7 @@ def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     rare = texts.select("row", F.inline(F.arrays_zip(F.col("others").alias("part"), F.col("times").alias("n"))))
     languages = range(len(model.langs))
     more = (rare.join(_look_up(rare.select("part"), model), "part").groupBy("row")
-            .agg(*[F.sum(F.col("n") * F.col("scores")[i]).alias(f"m{i}") for i in languages]))
+            .agg(*[F.sum(F.col("n") * F.col(f"s{i}")).alias(f"m{i}") for i in languages]))
     total = F.array(*[F.col("sums")[i] + F.coalesce(f"m{i}", F.lit(0.0)) for i in languages])
     best = F.array_max("total")
     share = 1 / F.aggregate("total", F.lit(0.0), lambda a, x: a + F.exp(x - best))

@@ -17,13 +17,14 @@ LETTERS = re.compile(r"[^\W\d_]+")
 HELD = 300_000
 
 
-def count_in_tasks(df: DataFrame, group: str, text: str, keys: str,
-                   expand: Callable[[str, Counter], Iterator[tuple]], words_of: Callable[[str], list[str]] = LETTERS.findall) -> DataFrame:
+def counts_of_tasks(df: DataFrame, group: str, text: str, keys: str,
+                    expand: Callable[[str, Counter], Iterator[tuple]], words_of: Callable[[str], list[str]] = LETTERS.findall) -> DataFrame:
     """Counts over the lower-case words of column ``text``, by column ``group``. Words are
     what ``words_of`` finds in a text.
 
     ``expand(group, words)`` turns a task's word counts into rows (*keys, n), and
-    ``keys`` declares the key columns. Returns one row per distinct key."""
+    ``keys`` declares the key columns. A key comes once or more from each task that met
+    it, so that the caller has to add up ``n``."""
     schema = f"{keys}, n long"
     names = [part.split()[0] for part in keys.split(",")]
 
@@ -45,4 +46,10 @@ def count_in_tasks(df: DataFrame, group: str, text: str, keys: str,
                         yield from out()
         yield from out()
 
-    return df.select(group, text).mapInPandas(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+    return df.select(group, text).mapInPandas(run, schema)
+
+
+def count_in_tasks(df: DataFrame, group: str, text: str, keys: str, expand: Callable[[str, Counter], Iterator[tuple]]) -> DataFrame:
+    """The same with one row per distinct key."""
+    names = [part.split()[0] for part in keys.split(",")]
+    return counts_of_tasks(df, group, text, keys, expand).groupBy(*names).agg(F.sum("n").alias("n"))

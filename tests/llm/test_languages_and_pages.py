@@ -67,8 +67,9 @@ def grams(word, n):
     return [g for i in range(len(padded) - n + 1) if (g := padded[i:i + n]) not in "<>"]
 
 
-@pytest.mark.parametrize("held", [0, 50, 100_000])
-def test_every_count_is_used_however_few_words_tasks_hold(spark, training, held):
+@pytest.mark.parametrize("held, sent", [(0, language.SENT), (50, 0), (100_000, language.SENT)])
+def test_every_count_is_used_however_few_words_tasks_hold(spark, training, monkeypatch, held, sent):
+    monkeypatch.setattr(language, "SENT", sent)
     asked = ["kaer", "ka xyz", "q", "vyk tomi tomi schung", "eauois ghr zz", "ñ", "mi", "ungka lichqu zx"]
     model = language.train(spark.createDataFrame(training, "text string, lang string"), held)
     rows = spark.createDataFrame(list(enumerate(asked)), "id int, text string")
