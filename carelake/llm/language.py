@@ -83,7 +83,7 @@ def _log_frequencies(counts: list[str], totals: dict[int, Row]) -> Column:
     return F.array(*[F.log((F.col(c) + SHARED * everywhere) / (by_size(lambda t, c=c: t[c]) + SHARED)) for c in counts])
 
 
-def train(docs: DataFrame, held: int = 200_000) -> Model:
+def train(docs: DataFrame, held: int = 100_000) -> Model:
     """A model of ``docs`` (text, lang), counted over all of them. ``held`` is how many words
     tasks hold in memory; it bounds what is broadcast and has no bearing on results."""
     labelled = docs.where("lang is not null and text is not null")
@@ -98,9 +98,13 @@ def train(docs: DataFrame, held: int = 200_000) -> Model:
     if not langs:
         return Model([], docs, 0, {}, np.zeros((0, 0)))
     parts = counts.select("size", "part", _log_frequencies([column[lang] for lang in langs], totals).alias("scores"))
-    common = parts.where("size = 0").orderBy(F.array_max("scores").desc(), "part").limit(held).toPandas()
+    known = parts.where("size = 0").select("part", F.array_max("scores").alias("most"), *[F.col("scores")[i] for i in range(len(langs))])
+    if held < totals[0].parts:
+        # A frequency that few enough words exceed: sorting would bring that many words from every task to the driver.
+        known = known.where(F.col("most") > known.agg(F.percentile_approx("most", 1 - held / totals[0].parts)).first()[0])
+    common = known.drop("most").limit(held).toPandas()
     return Model(langs, parts, sum(r.parts for size, r in totals.items() if size), {w: i for i, w in enumerate(common["part"])},
-                 np.array(common["scores"].tolist()).reshape(len(common), len(langs)))
+                 common.drop(columns="part").to_numpy(float))
 
 
 def _look_up(words: DataFrame, model: Model) -> DataFrame:
