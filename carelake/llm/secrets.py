@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.common import read_table, stored, text_of
-from carelake.llm.spans import listed, match_spans
+from carelake.llm.spans import count_of, listed, match_spans
 from carelake.session import work_dir
 
 
@@ -100,7 +100,6 @@ def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None
     docs = read_table(spark, folder, "documents", "doc_id", "text")
     found = scan_versions(docs, ledger or work_dir(spark, "secret-ledger"))
     text = listed(F.col("spans"), ("start", "kind", "end"), F.array(*[F.lit(r.kind) for r in RULES]))
-    count = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{r.kind}")
-             for i, r in enumerate(RULES)]
+    count = [count_of(F.col("spans"), i).alias(f"n_{r.kind}") for i, r in enumerate(RULES)]
     return found.select("doc_id", *count, text.alias("spans")).select(
         "doc_id", *[f"n_{r.kind}" for r in RULES], F.sha2("spans", 256).alias("base_sha256"), "spans")

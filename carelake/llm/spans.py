@@ -48,6 +48,12 @@ def match_spans(text: Column, pattern: str, keep: Callable[[Column], Column], gr
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
+def count_of(spans: Column, kind: int) -> Column:
+    """How many of ``spans`` are of the kind with this number."""
+    # The test takes one parameter: Spark passes the place in the array to a second one.
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def listed(spans: Column, order: tuple[str, ...], kinds: Column) -> Column:
     """Spans as text, ``kind:start:end`` joined by commas. ``spans`` holds structs
     with ``kind`` as a number from 0 into ``kinds``; ``order`` names the fields
