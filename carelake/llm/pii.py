@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.common import read_table, stored, text_of
-from carelake.llm.spans import listed, match_spans
+from carelake.llm.spans import count_of, listed, match_spans
 
 LABELERS = ("format", "known", "context")
 
@@ -172,7 +172,6 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     order = ("kind", "start", "end")
     sure = F.filter("spans", lambda s: s["kind"].isin([i for i, _ in certain]))
     return found.select(
-        "doc_id", *[F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{name}")
-                    for i, name in certain],
+        "doc_id", *[count_of(F.col("spans"), i).alias(f"n_{name}") for i, name in certain],
         F.sha2(listed(sure, order, names), 256).alias("base_sha256"),
         listed(F.col("spans"), order, names).alias("spans"))

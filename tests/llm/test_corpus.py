@@ -68,7 +68,8 @@ def test_counts_are_those_of_the_listed_spans(spark):
     text = f"token: abcdefgh1 secret: abcdefgh2 AKIA{'Z' * 16} {'f' * 40} a@b.org c@d.org 10.0.0.1 +1 504 555 2652"
     folder = work_dir(spark, "counts")
     spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
-    for job, counts in ((secrets.document_secrets, {"assign": 2, "access": 1, "hex": 1}),):
+    for job, counts in ((secrets.document_secrets, {"assign": 2, "access": 1, "hex": 1}),
+                        (pii.document_personal_data, {"email": 2, "ip": 1, "card": 0, "phone": 1})):
         for r in job(spark, folder).collect():
             assert {k: r[f"n_{k}"] for k in counts} == (counts if r.doc_id == 1 else dict.fromkeys(counts, 0))
 
