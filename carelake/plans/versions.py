@@ -46,6 +46,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """How many files match ``pattern`` on their (possibly remote) file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return len(found) if found is not None else 0
+
+
 def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None):
     if not path_exists(spark, path):
         return None
@@ -119,6 +126,23 @@ class VersionedTable:
         return df
 
 
+class AppendedTable(VersionedTable):
+    """A table of which every version holds only the rows that one batch added."""
+
+    def versions(self) -> list[int]:
+        """The committed versions, one or two per batch, in order."""
+        log = self.commits()
+        return [] if log is None else sorted(r[0] for r in log.select("version").distinct().collect())
+
+    def of(self, versions: list[int]) -> DataFrame:
+        """The rows of these versions together."""
+        paths = [self.path(v) for v in versions]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def all(self) -> DataFrame:
+        return self.of(self.versions())
+
+
 def feed_batches(feed: DataFrame, unit: str = "quarter") -> list[tuple[_dt.datetime, str]]:
     """The feed's load batches (``loaded_at`` truncated to ``unit``), in order,
     as (start, tag). The tag covers the batch's rows, so that a batch which a

@@ -12,10 +12,12 @@ from carelake.operators.current import (
     doctor_clinics,
     inactive_appointments,
     labelled_statuses,
+    latest_versions,
+    parse_feed_times,
 )
 from carelake.plans.merge import MERGE_APPOINTMENT_BATCHES_SQL, current_table, merge_batch
-from carelake.plans.versions import VersionedTable, work_dir
-from carelake.schema import RAW_SCHEMAS
+from carelake.plans.versions import AppendedTable, VersionedTable, work_dir
+from carelake.schema import CURRENT_SCHEMA, RAW_SCHEMAS
 from carelake.sources.tables import ClinicData
 from carelake.streaming.feeds import run_batches, table_stream
 
@@ -26,6 +28,53 @@ def _epoch_tag(epoch: int) -> str:
     return f"epoch:{epoch}"
 
 
+class StreamedTable(AppendedTable):
+    """Rows taken from a stream. Each batch writes its own rows and nothing else; a batch
+    that is repeated after a stop finds the same earlier rows and is written once."""
+
+    def add(self, rows: DataFrame, epoch: int) -> None:
+        tag = f"epoch:{epoch}"
+        if tag not in self.tags():
+            self.write(rows, 2 * epoch)
+            self.commit(2 * epoch, tag)
+
+    def before(self, epoch: int) -> DataFrame:
+        return self.of([v for v in self.versions() if v < 2 * epoch])
+
+    def batch(self, epoch: int) -> DataFrame:
+        return self.of([2 * epoch])
+
+
+class StreamedAppointments(StreamedTable):
+    """Appointment versions taken from a stream, merged on reading: of each appointment the
+    latest loaded one is current. After 16 batches, 32, 64 and so on, the current rows are
+    written once more and stand for all before them. That keeps reading cheap, and all these
+    copies together no larger than the feed."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, CURRENT_SCHEMA)
+
+    def of(self, versions: list[int]) -> DataFrame:
+        last = max((v for v in versions if v % 2), default=-1)
+        return super().of([v for v in versions if v >= last])
+
+    def take(self, batch: DataFrame, epoch: int) -> None:
+        """Take in a batch of raw feed rows."""
+        self.add(parse_feed_times(latest_versions(batch)), epoch)
+        batches = epoch + 1
+        if batches >= 16 and batches & (batches - 1) == 0 and f"sum:{epoch}" not in self.tags():
+            self.write(self.current(), 2 * epoch + 1)
+            self.commit(2 * epoch + 1, f"sum:{epoch}")
+
+    def current(self) -> DataFrame:
+        return latest_versions(self.all())
+
+    def standing(self, alerts: DataFrame, appointment: str, loaded: str) -> DataFrame:
+        """The ``alerts`` whose version of an appointment is still the current one."""
+        latest = self.all().groupBy(F.col("appointment_id").alias(appointment)).agg(F.max("loaded_at").alias(loaded))
+        return alerts.join(latest, [appointment, loaded], "left_semi")
+
+
 def stream_appointment_upserts(spark: SparkSession, root: str, out: str | None = None,
                                once: bool = True) -> DataFrame:
     """Keep ``<out>/current`` up to date from the appointment feed stream."""
@@ -57,7 +106,6 @@ def _superseded_and_new(spark, cur: VersionedTable, batch: DataFrame, tag: str,
     """(old, new): the stored versions of the appointments a batch restates,
     as they were before the batch (kept under ``keep`` so a replay of the
     epoch sees the same rows), and their versions after merging it."""
-    from carelake.schema import CURRENT_SCHEMA
     ids = batch.select("appointment_id").distinct()
     if tag not in cur.tags():
         before = cur.read_or_empty()
@@ -205,43 +253,32 @@ def stream_inactive_case_alerts(spark: SparkSession, root: str, out: str | None
     """Alerts for cases on canceled or no-show appointments, from the case
     and appointment feeds read as streams. Cases and versions are kept as
     state tables, so a case arriving before or after its appointment's
-    version is matched either way; an alert is withdrawn when a newer
-    version makes the appointment active."""
+    version is matched either way. An alert names the version that raised it
+    and is withdrawn once a newer one arrives."""
     out = (out or work_dir(spark, "stream_case_alerts")).rstrip("/")
     d = ClinicData(spark, root)
     labels = labelled_statuses(d.statuses)
-    cur = current_table(spark, f"{out}/current")
-    seen = VersionedTable(spark, f"{out}/cases", RAW_SCHEMAS["cases"])
-    alerts = VersionedTable(spark, f"{out}/alerts", CASE_ALERT_SCHEMA)
+    cur = StreamedAppointments(spark, f"{out}/current")
+    seen = StreamedTable(spark, f"{out}/cases", RAW_SCHEMAS["cases"])
+    alerts = StreamedTable(spark, f"{out}/alerts", T.StructType(CASE_ALERT_SCHEMA.fields + [
+        T.StructField("loaded_at", T.TimestampNTZType())]))
+
+    def inactive(appts: DataFrame) -> DataFrame:
+        return inactive_appointments(appts, labels).select("appointment_id", "status_name", "loaded_at")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        tag = _epoch_tag(epoch)
-        if tag in alerts.tags():
-            return
-        appts = batch.filter(F.col("kind") == "appointment").select(
-            *RAW_SCHEMAS["appointments"].fieldNames())
-        new_cases = batch.filter(F.col("kind") == "case").select(
-            *RAW_SCHEMAS["cases"].fieldNames())
-        if tag not in cur.tags():
-            merge_batch(cur, appts, tag)
-        if tag not in seen.tags():
-            v = (seen.latest() or 0) + 1
-            seen.write(seen.read_or_empty().unionByName(new_cases).dropDuplicates(["case_id"]), v)
-            seen.commit(v, tag)
-        touched = (appts.select("appointment_id").unionByName(new_cases.select("appointment_id"))
-                   .distinct())
-        bad = (inactive_appointments(cur.read(), labels)
-               .join(touched, "appointment_id", "left_semi")
-               .select("appointment_id", "status_name"))
-        fresh = seen.read().join(bad, "appointment_id").select(*CASE_ALERT_SCHEMA.fieldNames())
-        kept = alerts.read_or_empty().join(touched, "appointment_id", "left_anti")
-        v = (alerts.latest() or 0) + 1
-        alerts.write(kept.unionByName(fresh), v)
-        alerts.commit(v, tag)
+        cur.take(batch.filter(F.col("kind") == "appointment").select(
+            *RAW_SCHEMAS["appointments"].fieldNames()), epoch)
+        seen.add(batch.filter(F.col("kind") == "case").select(*RAW_SCHEMAS["cases"].fieldNames()), epoch)
+        new, earlier = inactive(cur.batch(epoch)), inactive(cur.before(epoch))
+        fresh = (seen.batch(epoch).join(new.unionByName(earlier), "appointment_id").select(*alerts.schema.fieldNames())
+                 .unionByName(seen.before(epoch).join(new, "appointment_id").select(*alerts.schema.fieldNames())))
+        alerts.add(fresh, epoch)
 
     events = _as_events(table_stream(spark, root, "appointments"), table_stream(spark, root, "cases"))
     run_batches(events, handle, f"{out}/_checkpoint", once)
-    return alerts.read_or_empty()
+    return (cur.standing(alerts.all(), "appointment_id", "loaded_at").dropDuplicates(["case_id"])
+            .select(*CASE_ALERT_SCHEMA.fieldNames()))
 
 
 def _case_alert_sql() -> str:

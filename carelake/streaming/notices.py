@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from carelake.functions.exprs import parse_time
 from carelake.plans.deliveries import delivered_sql
-from carelake.plans.versions import VersionedTable, path_exists, work_dir
+from carelake.plans.versions import AppendedTable, path_exists, work_dir
 from carelake.schema import DELIVERIES, RAW_SCHEMAS
 from carelake.sources.tables import table_path
 from carelake.streaming.feeds import run_batches
@@ -54,14 +54,9 @@ def delivery_stream(spark: SparkSession, root: str, names: list[str]) -> DataFra
             .parquet(table_path(root, "{" + ",".join(names) + "}")))
 
 
-class Notices(VersionedTable):
+class Notices(AppendedTable):
     """Notices, of which every version holds those of one delivery."""
 
-    def all(self) -> DataFrame:
-        log = self.commits()
-        paths = [] if log is None else [self.path(r["version"]) for r in log.select("version").distinct().collect()]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
-
 
 def stream_reschedule_notices(spark: SparkSession, root: str, out: str | None = None,
                               names: tuple[str, ...] = DELIVERIES) -> DataFrame:
