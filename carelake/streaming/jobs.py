@@ -190,27 +190,40 @@ def slot_pairs(appts: DataFrame) -> DataFrame:
 def stream_double_booking_alerts(spark: SparkSession, root: str, out: str | None = None,
                                  once: bool = True) -> DataFrame:
     """Alerts for active appointments of one doctor sharing date and time.
-    Each batch recomputes the alerts of the slots it touches (the slots of
-    superseded and new versions), withdrawing alerts a newer version ends."""
+    Each batch adds the alerts between its versions and all so far. An alert
+    names the two versions that clash and is withdrawn once a newer version of
+    either appointment arrives."""
     out = (out or work_dir(spark, "stream_double_bookings")).rstrip("/")
     d = ClinicData(spark, root)
-    cur = current_table(spark, f"{out}/current")
-    alerts = VersionedTable(spark, f"{out}/alerts", ALERT_SCHEMA)
+    cur = StreamedAppointments(spark, f"{out}/current")
+    alerts = StreamedTable(spark, f"{out}/alerts", T.StructType(ALERT_SCHEMA.fields + [
+        T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("other_loaded_at", T.TimestampNTZType())]))
+
+    def in_slots(rows: DataFrame) -> DataFrame:
+        return (active_appointments(rows, d.statuses).select("appointment_id", "loaded_at", *SLOT)
+                .filter(F.col("appointment_date").isNotNull() & F.col("appointment_time").isNotNull()))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        tag = _epoch_tag(epoch)
-        if tag in alerts.tags():
-            return
-        old, new = _superseded_and_new(spark, cur, batch, tag, f"{out}/_retract/{epoch}")
-        slots = old.select(*SLOT).unionByName(new.select(*SLOT)).distinct()
-        in_slots = active_appointments(cur.read(), d.statuses).join(slots, SLOT, "left_semi")
-        kept = alerts.read_or_empty().join(slots, SLOT, "left_anti")
-        v = (alerts.latest() or 0) + 1
-        alerts.write(kept.unionByName(slot_pairs(in_slots)), v)
-        alerts.commit(v, tag)
+        cur.take(batch, epoch)
+        new = in_slots(cur.batch(epoch))
+        there = (in_slots(cur.before(epoch)).withColumn("new", F.lit(False))
+                 .unionByName(new.withColumn("new", F.lit(True)))
+                 .withColumnsRenamed({"appointment_id": "_id", "loaded_at": "_at"}))
+        # Two versions of one batch meet twice, and count where the smaller id comes first.
+        met = new.join(there, SLOT).filter(
+            (F.col("appointment_id") < F.col("_id")) | (~F.col("new") & (F.col("appointment_id") > F.col("_id"))))
+        first = F.col("appointment_id") < F.col("_id")
+        alerts.add(met.select(
+            F.least("appointment_id", "_id").alias("appointment_id"),
+            F.greatest("appointment_id", "_id").alias("other_appointment_id"), *SLOT,
+            F.when(first, F.col("loaded_at")).otherwise(F.col("_at")).alias("loaded_at"),
+            F.when(first, F.col("_at")).otherwise(F.col("loaded_at")).alias("other_loaded_at")), epoch)
 
     run_batches(table_stream(spark, root, "appointments"), handle, f"{out}/_checkpoint", once)
-    return alerts.read_or_empty()
+    standing = cur.standing(alerts.all(), "appointment_id", "loaded_at")
+    standing = cur.standing(standing, "other_appointment_id", "other_loaded_at")
+    # A version that was delivered again has raised its alerts again.
+    return standing.select(*ALERT_SCHEMA.fieldNames()).distinct()
 
 
 def _pairs_sql() -> str:
