@@ -3,7 +3,7 @@ retractions, double-booking alerts and inactive-case alerts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +16,7 @@ from carelake.operators.current import (
     parse_feed_times,
 )
 from carelake.plans.merge import MERGE_APPOINTMENT_BATCHES_SQL, current_table, merge_batch
-from carelake.plans.versions import AppendedTable, VersionedTable, work_dir
+from carelake.plans.versions import AppendedTable, work_dir
 from carelake.schema import CURRENT_SCHEMA, RAW_SCHEMAS
 from carelake.sources.tables import ClinicData
 from carelake.streaming.feeds import run_batches, table_stream
@@ -97,25 +97,15 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
-def _snapshot(spark: SparkSession, df: DataFrame, path: str, schema) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
-
-def _superseded_and_new(spark, cur: VersionedTable, batch: DataFrame, tag: str, keep: str):
-    """(old, new): the stored versions of the appointments a batch restates,
-    as they were before the batch (kept under ``keep`` so a replay of the
-    epoch sees the same rows), and their versions after merging it."""
-    ids = batch.select("appointment_id").distinct()
-    if tag not in cur.tags():
-        before = cur.read_or_empty()
-        old = _snapshot(spark, before.join(ids, "appointment_id", "left_semi"), keep,
-                        CURRENT_SCHEMA)
-        merge_batch(cur, batch, tag)
-    else:
-        old = spark.read.schema(CURRENT_SCHEMA).parquet(keep)
-    new = cur.read().join(ids, "appointment_id", "left_semi")
-    return old, new
+def changed_versions(before: DataFrame, batch: DataFrame) -> DataFrame:
+    """Versions that became current by ``batch`` (``sign`` 1) and those that they
+    supersede (``sign`` -1). Repeats and late older versions change nothing."""
+    rows = before.withColumn("new", F.lit(False)).unionByName(batch.withColumn("new", F.lit(True)))
+    w = Window.partitionBy("appointment_id").orderBy(F.desc("loaded_at"), "new")
+    place = (rows.withColumn("_rn", F.row_number().over(w)).withColumn("_changed", F.first("new").over(w))
+             .withColumn("_old", F.count(F.when(~F.col("new"), 1)).over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    return (place.where("_changed AND (_rn = 1 OR (NOT new AND _old = 1))")
+            .withColumn("sign", F.when(F.col("new"), 1).otherwise(-1)).drop("new", "_rn", "_changed", "_old"))
 
 
 def stream_daily_clinic_volume(spark: SparkSession, root: str, out: str | None = None,
@@ -125,33 +115,23 @@ def stream_daily_clinic_volume(spark: SparkSession, root: str, out: str | None =
     the new ones (+1), so late versions move counts between days."""
     out = (out or work_dir(spark, "stream_daily_volume")).rstrip("/")
     d = ClinicData(spark, root)
-    cur = current_table(spark, f"{out}/current")
-    counts = VersionedTable(spark, f"{out}/daily", DAILY_SCHEMA)
+    cur = StreamedAppointments(spark, f"{out}/current")
+    changes = StreamedTable(spark, f"{out}/daily", DAILY_SCHEMA)
     clinic_of = doctor_clinics(d.staff, d.clinics)
-
-    def signed(df: DataFrame, sign: int) -> DataFrame:
-        return (active_appointments(df, d.statuses)
-                .filter(F.col("appointment_date").isNotNull())
-                .join(clinic_of, "doctor_id")
-                .groupBy("clinic_id", "appointment_date")
-                .agg((F.count("*") * sign).alias("active_appointments")))
+    needed = ["appointment_id", "loaded_at", "doctor_id", "appointment_date", "status_id"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        tag = _epoch_tag(epoch)
-        if tag in counts.tags():
-            return
-        old, new = _superseded_and_new(spark, cur, batch, tag, f"{out}/_retract/{epoch}")
-        delta = signed(new, 1).unionByName(signed(old, -1))
-        total = (counts.read_or_empty().unionByName(delta)
-                 .groupBy("clinic_id", "appointment_date")
-                 .agg(F.sum("active_appointments").alias("active_appointments"))
-                 .filter(F.col("active_appointments") > 0))
-        v = (counts.latest() or 0) + 1
-        counts.write(total, v)
-        counts.commit(v, tag)
+        cur.take(batch, epoch)
+        changed = changed_versions(cur.before(epoch).select(*needed), cur.batch(epoch).select(*needed))
+        per_doctor = (active_appointments(changed, d.statuses).filter(F.col("appointment_date").isNotNull())
+                      .groupBy("doctor_id", "appointment_date").agg(F.sum("sign").alias("n")))
+        changes.add(per_doctor.join(clinic_of, "doctor_id").groupBy("clinic_id", "appointment_date")
+                    .agg(F.sum("n").alias("active_appointments")).filter(F.col("active_appointments") != 0), epoch)
 
     run_batches(table_stream(spark, root, "appointments"), handle, f"{out}/_checkpoint", once)
-    return counts.read_or_empty()
+    return (changes.all().groupBy("clinic_id", "appointment_date")
+            .agg(F.sum("active_appointments").alias("active_appointments"))
+            .filter(F.col("active_appointments") > 0))
 
 
 def _daily_sql() -> str:
