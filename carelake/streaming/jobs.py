@@ -15,7 +15,7 @@ from carelake.operators.current import (
     latest_versions,
     parse_feed_times,
 )
-from carelake.plans.merge import MERGE_APPOINTMENT_BATCHES_SQL, current_table, merge_batch
+from carelake.plans.merge import MERGE_APPOINTMENT_BATCHES_SQL
 from carelake.plans.versions import AppendedTable, work_dir
 from carelake.schema import CURRENT_SCHEMA, RAW_SCHEMAS
 from carelake.sources.tables import ClinicData
@@ -24,10 +24,6 @@ from carelake.streaming.feeds import run_batches, table_stream
 STREAM_APPOINTMENT_UPSERTS_SQL = MERGE_APPOINTMENT_BATCHES_SQL
 
 
-def _epoch_tag(epoch: int) -> str:
-    return f"epoch:{epoch}"
-
-
 class StreamedTable(AppendedTable):
     """Rows taken from a stream. Each batch writes its own rows and nothing else; a batch
     that is repeated after a stop finds the same earlier rows and is written once."""
@@ -79,13 +75,9 @@ def stream_appointment_upserts(spark: SparkSession, root: str, out: str | None =
                                once: bool = True) -> DataFrame:
     """Keep ``<out>/current`` up to date from the appointment feed stream."""
     out = (out or work_dir(spark, "stream_upserts")).rstrip("/")
-    table = current_table(spark, f"{out}/current")
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        merge_batch(table, batch, _epoch_tag(epoch))
-
-    run_batches(table_stream(spark, root, "appointments"), upsert, f"{out}/_checkpoint", once)
-    return table.read_or_empty()
+    table = StreamedAppointments(spark, f"{out}/current")
+    run_batches(table_stream(spark, root, "appointments"), table.take, f"{out}/_checkpoint", once)
+    return table.current()
 
 
 # --------------------------------------------------------------------------

@@ -68,7 +68,7 @@ def test_streams_store_each_row_once_however_many_files(spark, small_root):
         d.table(t).write.parquet(f"{root}/{t}.parquet")
     d.feed.repartition(20, "loaded_at").write.parquet(f"{root}/appointments.parquet")
     d.cases.repartition(20, "case_id").write.parquet(f"{root}/cases.parquet")
-    for name in ("inactive_case_alerts", "double_booking_alerts", "daily_clinic_volume"):
+    for name in ("appointment_upserts", "daily_clinic_volume", "double_booking_alerts", "inactive_case_alerts"):
         got = getattr(jobs, f"stream_{name}")(spark, root, f"{out}/{name}")
         assert sorted(got.collect()) == sorted(getattr(jobs, f"stream_{name}")(spark, small_root).collect())
         stored = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*.parquet")
