@@ -13,13 +13,13 @@ from carelake.functions.exprs import month_start
 from carelake.functions.sqlparts import BASE_CTES, PARSED_FEED
 from carelake.operators.current import (
     active_appointments,
-    appointment_versions,
     doctor_clinics,
     parse_feed_times,
 )
 from carelake.plans.merge import CurrentTable, current_table, merge_batch
 from carelake.plans.versions import VersionedTable, batch_rows, feed_batches, work_dir
 from carelake.schema import CURRENT_APPOINTMENT_COLUMNS, CURRENT_SCHEMA, RAW_SCHEMAS, TABLE_NAMES
+from carelake.session import partitions_for
 from carelake.sources.tables import ClinicData, check_files, read_raw
 
 # --------------------------------------------------------------------------
@@ -67,16 +67,14 @@ def version_intervals(versions: DataFrame) -> DataFrame:
 
 
 def update_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Take in a feed batch: versions of untouched appointments are kept as
-    they are; touched appointments get their intervals recomputed, which
-    closes the previously current version when a newer one arrives."""
-    fresh = parse_feed_times(appointment_versions(batch))
-    touched = fresh.select("appointment_id").distinct()
-    keep = history.join(touched, "appointment_id", "left_anti")
-    redo = (history.join(touched, "appointment_id", "left_semi")
-            .select(*CURRENT_APPOINTMENT_COLUMNS).unionByName(fresh)
-            .dropDuplicates(["appointment_id", "loaded_at"]))
-    return keep.unionByName(version_intervals(redo))
+    """Take in a feed batch: a newer version closes the previously current one,
+    and a version held already changes nothing. One shuffle by appointment and one
+    sort do, in partitions that don't grow with the history."""
+    rows = history.select(*CURRENT_APPOINTMENT_COLUMNS).unionByName(parse_feed_times(batch))
+    rows = rows.repartition(partitions_for(rows), "appointment_id")
+    w = Window.partitionBy("appointment_id").orderBy("loaded_at")
+    again = (F.row_number().over(w) > 1) & F.lag("loaded_at").over(w).eqNullSafe(F.col("loaded_at"))
+    return version_intervals(rows.withColumn("_again", again).where("NOT _again"))
 
 
 def appointment_version_history(spark: SparkSession, root: str,

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from carelake.functions.exprs import age_years, parse_time, percent_3
 from carelake.operators import checks, current, repairs, reports
+from carelake.plans import tables_jobs
 from carelake.schema import CURRENT_SCHEMA, RAW_SCHEMAS
+from carelake.session import partitions_for
 
 D = dt.date
 TS = dt.datetime(2025, 1, 1, 9, 0)
@@ -212,3 +214,14 @@ def test_schema_mismatch_fails_the_load(spark):
         load_table(wrong, "statuses")
     with pytest.raises(SchemaMismatch):
         load_table(wrong.select("status_name"), "statuses")
+
+
+def test_history_is_spread_by_its_size(spark, monkeypatch):
+    rows = [(i % 50, 1, 1, None, "9:00", 1, None, dt.datetime(2025, 1, 1 + i % 3)) for i in range(400)]
+    feed = spark.createDataFrame(rows, RAW_SCHEMAS["appointments"])
+    assert partitions_for(feed, 10) == 40
+    assert partitions_for(feed) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(tables_jobs, "partitions_for", lambda table: partitions_for(table, 10))
+    history = tables_jobs.update_history(spark.createDataFrame([], tables_jobs.HISTORY_SCHEMA), feed)
+    assert history.rdd.getNumPartitions() >= 40
+    assert history.count() == len({(r[0], r[7]) for r in rows}) and history.where("is_current").count() == 50
