@@ -14,7 +14,7 @@ from carelake.session import stored
 FIRST_SLOT, LAST_SLOT, SLOT_STEP = 8 * 3600, 16 * 3600 + 45 * 60, 15 * 60
 
 
-def resolve_doctor_double_bookings(current: DataFrame, statuses: DataFrame) -> DataFrame:
+def resolve_doctor_double_bookings(current: DataFrame, statuses: DataFrame, parts: int | None = None) -> DataFrame:
     """Move clashing active bookings of a doctor to the earliest free slot of
     the same day, one after another by ascending ``appointment_id``.
 
@@ -24,12 +24,15 @@ def resolve_doctor_double_bookings(current: DataFrame, statuses: DataFrame) -> D
     slot of that day (free: not held by a kept booking). So the sequential
     rule is computed with two rankings and an equi-join, per doctor-day,
     with no loop; a day with more clashes than free slots leaves the rest
-    at null.
+    at null. With ``parts``, the bookings are dealt once by doctor and day
+    over so many partitions, and every later step works within them.
     """
     a = (active_appointments(current, statuses)
          .filter(F.col("appointment_date").isNotNull() & F.col("appointment_time").isNotNull())
          .select("appointment_id", "doctor_id", "appointment_date", "appointment_time"))
     day = ["doctor_id", "appointment_date"]
+    if parts:
+        a = a.repartition(parts, *day)
     slot_rank = F.row_number().over(Window.partitionBy(*day, "appointment_time")
                                     .orderBy("appointment_id"))
     ranked = a.withColumn("_r", slot_rank)

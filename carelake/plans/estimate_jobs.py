@@ -8,6 +8,7 @@ from carelake.operators import estimates as E
 from carelake.operators import models as M
 from carelake.operators import scheduling as S
 from carelake.schema import DEFAULT_AS_OF
+from carelake.session import partitions_for
 from carelake.sources.tables import ClinicData
 
 
@@ -36,7 +37,7 @@ def audit_sample_by_clinic(spark: SparkSession, root: str, n: int = 25,
 
 def resolve_doctor_double_bookings(spark: SparkSession, root: str) -> DataFrame:
     d = ClinicData(spark, root).settled()
-    return S.resolve_doctor_double_bookings(d.current, d.statuses)
+    return S.resolve_doctor_double_bookings(d.current, d.statuses, partitions_for(d.current))
 
 
 def no_show_risk_model(spark: SparkSession, root: str) -> DataFrame:

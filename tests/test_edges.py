@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.functions.exprs import age_years, parse_time, percent_3
-from carelake.operators import checks, current, repairs, reports
+from carelake.operators import checks, current, repairs, reports, scheduling
 from carelake.plans import tables_jobs
 from carelake.schema import CURRENT_SCHEMA, RAW_SCHEMAS
 from carelake.session import partitions_for
@@ -225,3 +225,9 @@ def test_history_is_spread_by_its_size(spark, monkeypatch):
     history = tables_jobs.update_history(spark.createDataFrame([], tables_jobs.HISTORY_SCHEMA), feed)
     assert history.rdd.getNumPartitions() >= 40
     assert history.count() == len({(r[0], r[7]) for r in rows}) and history.where("is_current").count() == 50
+
+
+def test_double_bookings_are_the_same_however_they_are_dealt(spark):
+    made = appts(spark, [(i, 1, i % 3, D(2025, 3, 3 + i % 2), 32400 + 900 * (i % 4), 1) for i in range(60)])
+    got = [sorted(scheduling.resolve_doctor_double_bookings(made, statuses(spark), parts).collect()) for parts in (None, 40)]
+    assert got[0] == got[1] and len(got[0]) == 60 - 12
