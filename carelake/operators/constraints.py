@@ -8,6 +8,7 @@ check: per-column tests are folded into one aggregate or one exploded array.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,18 +35,15 @@ def null_required_values(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([null_counts(df, name) for name, df in tables.items()])
 
 
-def _key_text(table: str, col: str) -> F.Column:
-    if table == "diagnosis_types":
-        return code_key(col)
-    return F.col(col).cast("string")
-
-
 def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Key values that are null or held by more than one row."""
-    return (df.groupBy(_key_text(table, key).alias("key_value"))
+    """Key values that are null or held by more than one row. Numbers are
+    grouped as such; only the values found become text."""
+    value = code_key(key) if table == "diagnosis_types" else F.col(key)
+    return (df.groupBy(value.alias("key_value"))
             .agg(F.count("*").alias("row_count"))
             .filter((F.col("row_count") > 1) | F.col("key_value").isNull())
-            .select(F.lit(table).alias("table_name"), "key_value", "row_count"))
+            .select(F.lit(table).alias("table_name"), F.col("key_value").cast("string").alias("key_value"),
+                    "row_count"))
 
 
 def duplicate_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
@@ -111,13 +109,15 @@ def prescription_date_violations(prescriptions: DataFrame) -> DataFrame:
 
 def overlong_values(df: DataFrame, table: str, widths: dict[str, int]) -> DataFrame:
     """Text longer than its declared width, counting characters after
-    removing trailing spaces; one array per row keeps it to one pass."""
+    removing trailing spaces; one array per row keeps it to one pass. Only
+    rows with a text that is too long as it stands need the array."""
     key = df.columns[0]
     items = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                F.length(F.rtrim(F.col(c))).alias("length"),
                                F.lit(w).alias("_w")) for c, w in widths.items()])
-    return (df.select(F.col(key).cast("string").alias("row_key"),
-                      F.explode(F.filter(items, lambda x: x["length"] > x["_w"])).alias("x"))
+    return (df.where(reduce(or_, [F.length(c) > w for c, w in widths.items()]))
+            .select(F.col(key).cast("string").alias("row_key"),
+                    F.explode(F.filter(items, lambda x: x["length"] > x["_w"])).alias("x"))
             .select(F.lit(table).alias("table_name"), "x.column_name", "row_key", "x.length")
             .distinct())
 

@@ -343,10 +343,11 @@ def _types_by_key(diagnosis_types: DataFrame) -> DataFrame:
                                   "diagnosis_code", "diagnosis_description")
 
 
-def _active_cases(cases: DataFrame, current: DataFrame, statuses: DataFrame,
-                  start, end, keep: tuple[str, ...] = ()) -> DataFrame:
+def active_cases(cases: DataFrame, current: DataFrame, statuses: DataFrame,
+                 start, end, keep: tuple[str, ...] = ("doctor_id", "patient_id")) -> DataFrame:
     """Case rows (``code_key`` plus ``keep`` appointment columns) on active
-    current appointments dated in ``[start, end]``."""
+    current appointments dated in ``[start, end]``. Each diagnosis report takes
+    them as ``active`` if they are at hand, and joins them itself otherwise."""
     appts = _in_range(active_appointments(current, statuses), start, end)
     c = cases.select("appointment_id", code_key("diagnosis_code").alias("code_key"))
     if not keep:
@@ -356,11 +357,12 @@ def _active_cases(cases: DataFrame, current: DataFrame, statuses: DataFrame,
 
 def diagnosis_share(cases: DataFrame, current: DataFrame, statuses: DataFrame,
                     diagnosis_types: DataFrame, start=DEFAULT_START,
-                    end=DEFAULT_END) -> DataFrame:
+                    end=DEFAULT_END, active: DataFrame | None = None) -> DataFrame:
     """Case rows per known diagnosis code on active in-range appointments,
     with the percentage of all such rows (three decimals, halves up)."""
-    per_code = (_active_cases(cases, current, statuses, start, end)
-                .groupBy("code_key").agg(F.count("*").alias("diagnosis_count")))
+    if active is None:
+        active = active_cases(cases, current, statuses, start, end, keep=())
+    per_code = (active.groupBy("code_key").agg(F.count("*").alias("diagnosis_count")))
     known = per_code.join(_types_by_key(diagnosis_types), "code_key")
     # One row per known code: the grand total is a window over a bounded set.
     total = F.sum("diagnosis_count").over(Window.partitionBy())
@@ -393,11 +395,12 @@ FROM g
 def diagnosis_share_by_clinic(cases: DataFrame, current: DataFrame, statuses: DataFrame,
                               staff: DataFrame, clinics: DataFrame,
                               diagnosis_types: DataFrame, start=DEFAULT_START,
-                              end=DEFAULT_END) -> DataFrame:
+                              end=DEFAULT_END, active: DataFrame | None = None) -> DataFrame:
     """Case rows per clinic name and known code on active in-range
     appointments, with each code's share of the clinic's rows."""
-    per_doctor_code = (_active_cases(cases, current, statuses, start, end, keep=("doctor_id",))
-                       .groupBy("doctor_id", "code_key").agg(F.count("*").alias("n")))
+    if active is None:
+        active = active_cases(cases, current, statuses, start, end, keep=("doctor_id",))
+    per_doctor_code = (active.groupBy("doctor_id", "code_key").agg(F.count("*").alias("n")))
     per_clinic_code = (per_doctor_code
                        .join(doctor_clinic_groups(staff, clinics), "doctor_id")
                        .join(_types_by_key(diagnosis_types), "code_key")
@@ -426,20 +429,22 @@ FROM g
 """
 
 
-def _patient_codes(cases, current, statuses, start, end) -> DataFrame:
+def _patient_codes(cases, current, statuses, start, end, active=None) -> DataFrame:
     """Distinct (patient_id, code_key) over active in-range appointments.
     Pre-aggregating here bounds a busy patient's rows by its distinct codes."""
-    return (_active_cases(cases, current, statuses, start, end, keep=("patient_id",))
-            .select("patient_id", "code_key").distinct())
+    if active is None:
+        active = active_cases(cases, current, statuses, start, end, keep=("patient_id",))
+    return active.select("patient_id", "code_key").distinct()
 
 
 def multi_condition_patients(patients: DataFrame, current: DataFrame, statuses: DataFrame,
                              cases: DataFrame, diagnosis_types: DataFrame,
-                             start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+                             start=DEFAULT_START, end=DEFAULT_END,
+                             active: DataFrame | None = None) -> DataFrame:
     """Patients with two or more distinct known diagnosis codes on active
     in-range appointments, with ``code - description`` entries in code order
     joined by ``"; "``."""
-    known = _patient_codes(cases, current, statuses, start, end).join(
+    known = _patient_codes(cases, current, statuses, start, end, active).join(
         _types_by_key(diagnosis_types), "code_key")
     entry = F.struct("diagnosis_code",
                      F.coalesce("diagnosis_description", F.lit("")).alias("d"))
@@ -475,10 +480,11 @@ HAVING count(*) >= 2
 
 def multi_condition_patients_with_age(patients: DataFrame, current: DataFrame,
                                       statuses: DataFrame, cases: DataFrame,
-                                      start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+                                      start=DEFAULT_START, end=DEFAULT_END,
+                                      active: DataFrame | None = None) -> DataFrame:
     """Patients with two or more distinct diagnosis codes (known or not) on
     active in-range appointments, with their age on ``end``."""
-    per_patient = (_patient_codes(cases, current, statuses, start, end)
+    per_patient = (_patient_codes(cases, current, statuses, start, end, active)
                    .groupBy("patient_id").agg(F.count("*").alias("diagnoses_count"))
                    .filter(F.col("diagnoses_count") >= 2))
     return (patients.select("patient_id", "first_name", "last_name", "date_of_birth")

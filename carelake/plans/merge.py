@@ -5,8 +5,9 @@ latest ``loaded_at``. Merging is a max over versions, so applying a batch
 twice or in any order gives the same table, and a late, older version never
 replaces a newer one. The table is split into buckets by a hash of the
 appointment's id. Each merge writes a new version of the buckets that its batch
-touches, and no others, and commits it with the batch's id; a stopped run
-resumes at the first batch without a commit.
+touches, and no others, and commits it with the batch's id. Batches that wait
+together are merged and committed together, so that catching up on years of them
+writes the table once; after a stop, those without a commit are merged anew.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from carelake.functions.sqlparts import BASE_CTES
 from carelake.operators.current import latest_versions, parse_feed_times
 from carelake.plans.versions import VersionedTable, batch_rows, feed_batches, work_dir
 from carelake.schema import CURRENT_APPOINTMENT_COLUMNS, CURRENT_SCHEMA
+from carelake.session import partitions_for
 from carelake.sources.tables import ClinicData
 
 
@@ -56,8 +58,8 @@ class CurrentTable(VersionedTable):
         log = self.commits().where(F.col("version") > version)
         return sorted(r[0] for r in log.select(F.explode("buckets")).distinct().collect())
 
-    def merge(self, batch: DataFrame, latest: int | None, tag: str) -> int:
-        """Commit ``batch`` (raw feed rows) on top of version ``latest``."""
+    def merge(self, batch: DataFrame, latest: int | None, tag: str | list[str]) -> int:
+        """Commit ``batch`` (raw feed rows, of one batch or several) on top of version ``latest``."""
         touched = sorted(r[0] for r in batch.select(bucket()).distinct().collect())
         version = (latest or 0) + 1
         if touched:
@@ -73,10 +75,12 @@ def current_table(spark: SparkSession, path: str) -> CurrentTable:
 
 
 def merge_rows(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """The current table after taking in ``batch`` (raw feed rows)."""
+    """The current table after taking in ``batch`` (raw feed rows). Few rows are
+    older versions, so they are sorted once, after the shuffle, in partitions that
+    don't grow with the table."""
     incoming = parse_feed_times(batch)
     both = current.select(*CURRENT_APPOINTMENT_COLUMNS).unionByName(incoming)
-    return latest_versions(both)
+    return latest_versions(both.repartition(partitions_for(both), "appointment_id"))
 
 
 def merge_batch(table: CurrentTable, batch: DataFrame, tag: str,
@@ -97,14 +101,16 @@ def merge_batch(table: CurrentTable, batch: DataFrame, tag: str,
 
 def merge_feed(spark: SparkSession, feed: DataFrame, table: CurrentTable,
                unit: str = "quarter") -> DataFrame:
-    """Apply the feed batch by batch (by ``loaded_at`` truncated to ``unit``),
-    skipping batches already committed with the same rows, and return the
+    """Merge the feed's batches (by ``loaded_at`` truncated to ``unit``) that
+    aren't yet committed with the same rows, all in one version, and return the
     current table. A later delivery may add rows to any batch."""
     done = table.tags()
     latest = table.latest()
-    for start, tag in feed_batches(feed, unit):
-        if tag not in done:
-            latest = merge_batch(table, batch_rows(feed, start, unit), tag, latest, done)
+    waiting = {start: tag for start, tag in feed_batches(feed, unit) if tag not in done}
+    if waiting:
+        rows = batch_rows(feed, min(waiting), unit, max(waiting))
+        rows = rows.filter(F.date_trunc(unit, "loaded_at").isin(list(waiting)))
+        latest = table.merge(rows, latest, list(waiting.values()))
     return table.read(latest) if latest else table.read_or_empty()
 
 

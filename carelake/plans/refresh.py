@@ -11,12 +11,16 @@ from carelake.operators import reports as R
 from carelake.plans.publish import clean_and_publish, published_data
 from carelake.plans.versions import work_dir
 from carelake.schema import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START
+from carelake.session import stored
 from carelake.sources.tables import ClinicData
 
 
 def all_reports(d: ClinicData, as_of=DEFAULT_AS_OF, start=DEFAULT_START,
                 end=DEFAULT_END) -> dict[str, DataFrame]:
+    """Report name -> report. The four diagnosis reports share one join of the
+    cases with their appointments, which is stored."""
     c = d.current
+    active = stored(R.active_cases(d.cases, c, d.statuses, start, end), "active-cases")
     return {
         "completed_by_clinic": R.completed_by_clinic(c, d.statuses, d.staff, d.clinics),
         "monthly_volume_by_clinic": R.monthly_volume_by_clinic(c, d.statuses, d.staff, d.clinics,
@@ -33,13 +37,13 @@ def all_reports(d: ClinicData, as_of=DEFAULT_AS_OF, start=DEFAULT_START,
         "age_distribution": R.age_distribution(d.patients, as_of),
         "gender_distribution": R.gender_distribution(d.patients),
         "diagnosis_share": R.diagnosis_share(d.cases, c, d.statuses, d.diagnosis_types,
-                                             start, end),
+                                             start, end, active),
         "diagnosis_share_by_clinic": R.diagnosis_share_by_clinic(
-            d.cases, c, d.statuses, d.staff, d.clinics, d.diagnosis_types, start, end),
+            d.cases, c, d.statuses, d.staff, d.clinics, d.diagnosis_types, start, end, active),
         "multi_condition_patients": R.multi_condition_patients(
-            d.patients, c, d.statuses, d.cases, d.diagnosis_types, start, end),
+            d.patients, c, d.statuses, d.cases, d.diagnosis_types, start, end, active),
         "multi_condition_patients_with_age": R.multi_condition_patients_with_age(
-            d.patients, c, d.statuses, d.cases, start, end),
+            d.patients, c, d.statuses, d.cases, start, end, active),
     }
 
 

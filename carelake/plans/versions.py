@@ -102,10 +102,14 @@ class VersionedTable:
         w.parquet(self.path(version))
         return self.path(version)
 
-    def commit(self, version: int, tag: str, buckets: list[int] | None = None) -> None:
-        values = F.lit(version), F.lit(tag), F.localtimestamp(), F.lit(buckets)
+    def commit(self, version: int, tag: str | list[str], buckets: list[int] | None = None) -> None:
+        """Make ``version`` visible. With several tags all of them are recorded at
+        once, in one file."""
+        tags = F.explode(F.lit(tag)) if isinstance(tag, list) else F.lit(tag)
+        values = F.lit(version), tags, F.localtimestamp(), F.lit(buckets)
         (self.spark.range(0, 1, 1, 1)
-         .select(*[v.cast(f.dataType).alias(f.name) for v, f in zip(values, _COMMIT_SCHEMA)])
+         .select(*[v.alias(f.name) for v, f in zip(values, _COMMIT_SCHEMA)])
+         .select(*[F.col(f.name).cast(f.dataType) for f in _COMMIT_SCHEMA])
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
     def read(self, version: int | None = None) -> DataFrame | None:
@@ -165,8 +169,10 @@ def next_bound(start: _dt.datetime, unit: str) -> _dt.datetime:
     return start.replace(year=start.year + m // 12, month=m % 12 + 1)
 
 
-def batch_rows(feed: DataFrame, start: _dt.datetime, unit: str) -> DataFrame:
-    """Rows of one load batch; a plain range on ``loaded_at`` reaches the
-    Parquet scan as pushed filters."""
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(next_bound(start, unit)).cast("timestamp_ntz")
+def batch_rows(feed: DataFrame, start: _dt.datetime, unit: str,
+               last: _dt.datetime | None = None) -> DataFrame:
+    """Rows of one load batch, or of all from ``start`` to ``last``; a plain range
+    on ``loaded_at`` reaches the Parquet scan as pushed filters."""
+    lo = F.lit(start).cast("timestamp_ntz")
+    hi = F.lit(next_bound(last or start, unit)).cast("timestamp_ntz")
     return feed.filter((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))

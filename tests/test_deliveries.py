@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from carelake.functions.exprs import parse_time
 from carelake.operators.current import current_appointments
 from carelake.plans import check_jobs, nightly, tables_jobs
-from carelake.plans.merge import BUCKETS, current_table, merge_appointment_batches, merge_batch
+from carelake.plans.merge import BUCKETS, current_table, merge_appointment_batches, merge_batch, merge_feed
 from carelake.plans.publish import publish, published_data
+from carelake.plans.versions import feed_batches
 from carelake.schema import TABLE_NAMES
 from carelake.sources.tables import ClinicData, SchemaMismatch, read_raw
 
@@ -138,3 +139,17 @@ def test_changed_schema_fails_every_load(spark, small_root):
 def test_time_followed_by_a_line_break_is_no_time(spark):
     got = spark.createDataFrame([("09:30",), ("09:30\n",), ("9:30\n",)], "t string").select(parse_time("t")).collect()
     assert [r[0] for r in got] == [9 * 3600 + 1800, None, None]
+
+
+def test_waiting_batches_are_merged_in_one_version(spark, deliveries):
+    """Catching up on several years writes the table once and records every year."""
+    table = current_table(spark, tempfile.mkdtemp())
+    for version, root in enumerate((deliveries[0], deliveries[2]), 1):
+        feed = ClinicData(spark, root).feed
+        merged = merge_feed(spark, feed, table, "year")
+        tags = {tag for _, tag in feed_batches(feed, "year")}
+        assert len(tags) > 1 and tags <= table.tags()
+        assert table.latest() == version
+        assert rows(merged) == rows(current_appointments(feed).select(*merged.columns))
+    merge_feed(spark, feed, table, "year")
+    assert table.latest() == version
